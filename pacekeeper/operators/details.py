@@ -1,10 +1,9 @@
 """Operators over recorded activity detail responses.
 
-Selections of "the newest response per key" run as two aggregations instead of
-a window: the first collapses exact copies map-side (a group of copies may be a
-large share of all rows), the second keeps the newest version per key with a
-``max`` over a struct, which also combines map-side.  No task ever holds a whole
-hot group."""
+Selections of "the newest response per key" are one aggregation with a ``max``
+over a struct instead of a window: the aggregate combines map-side, so exact
+copies and repeated fetches of a hot key collapse in every task before the
+shuffle, and no task ever holds a whole hot group."""
 
 from __future__ import annotations
 
@@ -21,16 +20,28 @@ def usable_details(details: DataFrame) -> DataFrame:
     return details.where(is_usable_detail("status", "body"))
 
 
+def descending_text_key(c: F.Column) -> F.Column:
+    """A key whose ascending order is the descending order of the text ``c``.
+
+    The UTF-8 bytes as hex, each digit mirrored (0<->F), then ``G`` so a prefix
+    sorts after its extensions.  Lets a ``max`` over a struct prefer the smaller
+    text on a tie, in one combinable aggregate."""
+    mirrored = F.translate(F.hex(F.encode(c, "UTF-8")), "0123456789ABCDEF", "FEDCBA9876543210")
+    return F.concat(mirrored, F.lit("G"))
+
+
+def newest_usable() -> F.Column:
+    """``max`` over usable rows: latest ``fetched_at``, then larger body, then smaller account."""
+    return F.max(F.struct("fetched_at", "body", descending_text_key(F.col("account_id")).alias("k"),
+                          "account_id"))
+
+
 def latest_detail_per_activity(details: DataFrame) -> DataFrame:
     """Newest usable detail of each activity: ``activity_id, account_id, fetched_at,
     body, n_fetches``.  Ties on ``fetched_at`` go to the larger body, then the
     smaller account; ``n_fetches`` counts usable rows, repeats included."""
-    versions = (usable_details(details)
-                .groupBy("activity_id", "fetched_at", "body")
-                .agg(F.min("account_id").alias("account_id"), F.count(F.lit(1)).alias("n")))
-    best = (versions.groupBy("activity_id")
-            .agg(F.max(F.struct("fetched_at", "body", "account_id")).alias("best"),
-                 F.sum("n").alias("n_fetches")))
+    best = (usable_details(details).groupBy("activity_id")
+            .agg(newest_usable().alias("best"), F.count(F.lit(1)).alias("n_fetches")))
     return best.select("activity_id", "best.account_id", "best.fetched_at", "best.body", "n_fetches")
 
 
