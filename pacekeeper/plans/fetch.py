@@ -21,7 +21,7 @@ from pacekeeper.operators import details as D
 from pacekeeper.operators import listing as L
 from pacekeeper.session import ensure_json_settings, new_scratch_path
 from pacekeeper.sources import tables
-from pacekeeper.sources.api import RetryPolicy
+from pacekeeper.sources.api import RetryPolicy, TokenProvider, refresh_tokens
 from pacekeeper.sources.recorded import RecordedListing
 
 FetchRound = Callable[[DataFrame], DataFrame]
@@ -230,3 +230,9 @@ def fetch_with_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome per requested activity, with the recorded detail responses standing in
     for the landed attempts of the retry rounds."""
     return attempt_outcomes(tables.activity_details(spark, tables_dir))
+
+
+def refresh_account_tokens(spark: SparkSession, tables_dir: str, tokens: TokenProvider) -> DataFrame:
+    """Refresh every account's access token through ``tokens`` before a fetch run,
+    skipping revoked grants; one outcome row per account, never a token."""
+    return refresh_tokens(tables.accounts(spark, tables_dir), tokens)

@@ -201,27 +201,36 @@ def fetch_detail_round(requests: DataFrame, base_url: str, tokens: TokenProvider
     return reqs.mapInArrow(run, DETAIL_RESPONSE_SCHEMA)
 
 
-def refresh_tokens(accounts: DataFrame, tokens: TokenProvider, partitions: int | None = None) -> DataFrame:
+def refresh_tokens(accounts: DataFrame, tokens: TokenProvider, partitions: int | None = None,
+                   skip_states: tuple[str, ...] = ("revoked",)) -> DataFrame:
     """Exchange each account's refresh token once, on the executors, and report the
-    outcome per account (``refreshed`` true or false, and the error class); the
-    token itself is dropped right away."""
-    reqs = accounts.select("account_id")
+    outcome per account: ``account_id, token_state, refreshed, error, checked_at``.
+
+    Accounts whose stored ``token_state`` is in ``skip_states`` are not sent to the
+    token endpoint (a revoked grant cannot be refreshed).  The access token itself
+    is dropped inside the task; only the outcome leaves it."""
+    state = F.col("token_state") if "token_state" in accounts.columns else F.lit(None).cast("string")
+    reqs = accounts.select("account_id", state.alias("token_state"))
     reqs = reqs.repartition(partitions, "account_id") if partitions else reqs
+    skip = set(skip_states)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"account_id": [], "refreshed": [], "error": [], "checked_at": []}
-            for acc in batch.column(0).to_pylist():
-                try:
-                    ok = bool(tokens(acc))
-                    err = None
-                except Exception as e:  # the outcome is data; one bad account must not fail the task
-                    ok, err = False, type(e).__name__
-                for k, v in zip(out, (acc, ok, err, _now())):
+            out = {"account_id": [], "token_state": [], "refreshed": [], "error": [], "checked_at": []}
+            for acc, st in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if st in skip:
+                    ok, err = False, f"skipped: {st}"
+                else:
+                    try:
+                        ok, err = bool(tokens(acc)), None
+                    except Exception as e:  # the outcome is data; one bad account must not fail the task
+                        ok, err = False, type(e).__name__
+                for k, v in zip(out, (acc, st, ok, err, _now())):
                     out[k].append(v)
             yield pa.RecordBatch.from_pydict(out, schema=_TOKEN_ARROW)
 
-    return reqs.mapInArrow(run, "account_id string, refreshed boolean, error string, checked_at timestamp")
+    return reqs.mapInArrow(run, "account_id string, token_state string, refreshed boolean, error string, "
+                                "checked_at timestamp")
 
 
 _TS = pa.timestamp("us", tz="UTC")
@@ -230,5 +239,5 @@ _LISTING_ARROW = pa.schema([("account_id", pa.string()), ("page", pa.int32()), (
                             ("attempts", pa.int32())])
 _DETAIL_ARROW = pa.schema([("account_id", pa.string()), ("activity_id", pa.int64()), ("status", pa.int32()),
                            ("fetched_at", _TS), ("body", pa.string()), ("attempts", pa.int32())])
-_TOKEN_ARROW = pa.schema([("account_id", pa.string()), ("refreshed", pa.bool_()), ("error", pa.string()),
-                          ("checked_at", _TS)])
+_TOKEN_ARROW = pa.schema([("account_id", pa.string()), ("token_state", pa.string()), ("refreshed", pa.bool_()),
+                          ("error", pa.string()), ("checked_at", _TS)])
