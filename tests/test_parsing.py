@@ -56,6 +56,14 @@ def test_parse_rules(spark):
         assert r.upload_ts.replace(tzinfo=dt.timezone.utc) == LOAD_TS
 
 
+def test_repeated_key_keeps_last_value_of_the_right_type(spark):
+    a, b, c = parsed(spark, ['{"commute":false,"name":"x","commute":"yes"}', '{"commute":"yes","commute":true}',
+                             '{"commute":true,"commute":null,"name":"y"}'])
+    assert (a.commute, a.name) == (False, "x")
+    assert b.commute is True
+    assert (c.commute, c.name) == (None, "y")
+
+
 def test_flatten_keeps_schema_order(spark):
     df = documents_to_activities(documents_from_rows(spark, ['{"id":1}']), "value", LOAD_TS)
     assert df.schema.names == COLUMN_NAMES
