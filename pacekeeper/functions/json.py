@@ -12,7 +12,8 @@ an array wrapper:
   the array after the body.
 
 Only a body that is one complete JSON value with nothing but RFC 8259
-whitespace around it passes both.
+whitespace around it passes both.  (Text that is not JSON at all fails the
+second parse, whose tail can only form a second element after a complete body.)
 """
 
 from __future__ import annotations
@@ -30,13 +31,15 @@ def _col(c: str | Column) -> Column:
 def is_well_formed_json(body: str | Column) -> Column:
     """True when ``body`` is one complete RFC 8259 JSON text; false otherwise, never null.
 
-    Needs ``pacekeeper.session.ensure_json_settings`` so repeated keys are accepted."""
+    ``[body,0]`` can only have a second element when ``[body]`` parses too, so the
+    check is "no second element in ``[body]``, a second element in ``[body,0]``":
+    each parse is referenced once, and a filter on it (where Spark shares no
+    common subexpressions) still parses each body only twice.  Needs
+    ``pacekeeper.session.ensure_json_settings`` so repeated keys are accepted."""
     b = _col(body)
     single = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
     paired = F.try_parse_json(F.concat(F.lit("["), b, F.lit(",0]")))
-    ok = (single.isNotNull()
-          & F.try_variant_get(single, "$[1]", "variant").isNull()
-          & paired.isNotNull()
+    ok = (F.try_variant_get(single, "$[1]", "variant").isNull()
           & F.try_variant_get(paired, "$[1]", "variant").isNotNull())
     return F.coalesce(ok, F.lit(False))
 
@@ -44,10 +47,10 @@ def is_well_formed_json(body: str | Column) -> Column:
 def json_top_level(body: str | Column) -> Column:
     """``'object'``, ``'array'`` or ``'scalar'`` for well-formed JSON, null otherwise."""
     b = _col(body)
-    return (F.when(~is_well_formed_json(b), F.lit(None).cast("string"))
-            .when(b.rlike(_LEADING_WS + "\\{"), F.lit("object"))
+    kind = (F.when(b.rlike(_LEADING_WS + "\\{"), F.lit("object"))
             .when(b.rlike(_LEADING_WS + "\\["), F.lit("array"))
             .otherwise(F.lit("scalar")))
+    return F.when(is_well_formed_json(b), kind)
 
 
 def is_json_object(body: str | Column) -> Column:

@@ -26,20 +26,28 @@ def mark_valid_json(df: DataFrame, body: str = "body", out: str = "is_valid", *,
 def rejection_reason(status: str, body: str, expected: str) -> F.Column:
     """Why a response is refused: ``status`` (not 200), ``malformed`` (null, empty or
     not well-formed JSON) or ``shape`` (well-formed, but not the ``expected``
-    top level); null when it is accepted."""
+    top level); null when it is accepted.  The JSON check appears once."""
+    ok = F.col(status) == 200
     kind = json_top_level(body)
-    return (F.when(F.col(status).isNull() | (F.col(status) != 200), F.lit("status"))
-            .when(kind.isNull(), F.lit("malformed"))
-            .when(kind != F.lit(expected), F.lit("shape")))
+    verdict = (F.when(kind == F.lit(expected), F.lit(None).cast("string"))
+               .when(kind.isNotNull(), F.lit("shape")).otherwise(F.lit("malformed")))
+    return F.when(ok, verdict).otherwise(F.lit("status"))
+
+
+def _rejected(df: DataFrame, reason: F.Column, cols: list) -> DataFrame:
+    """Rows with a reason, one evaluation each: the reason list is empty for accepted
+    rows and exploding it drops them, where a filter would compute it twice."""
+    return df.select(*cols, F.explode(F.array_compact(F.array(reason))).alias("reason"))
 
 
 def quarantine_rejects(listing: DataFrame, details: DataFrame) -> DataFrame:
     """Every refused listing or detail response, repeats kept, with its reason."""
     ensure_json_settings(listing.sparkSession)
-    lst = (listing.select(F.lit("listing").alias("source"), "account_id", "page",
-                          F.lit(None).cast("bigint").alias("activity_id"), "status", "fetched_at",
-                          rejection_reason("status", "body", "array").alias("reason"), "body"))
-    det = (details.select(F.lit("detail").alias("source"), "account_id",
-                          F.lit(None).cast("int").alias("page"), "activity_id", "status", "fetched_at",
-                          rejection_reason("status", "body", "object").alias("reason"), "body"))
-    return lst.unionByName(det).where(F.col("reason").isNotNull())
+    lst = _rejected(listing, rejection_reason("status", "body", "array"),
+                    [F.lit("listing").alias("source"), "account_id", "page",
+                     F.lit(None).cast("bigint").alias("activity_id"), "status", "fetched_at", "body"])
+    det = _rejected(details, rejection_reason("status", "body", "object"),
+                    [F.lit("detail").alias("source"), "account_id", F.lit(None).cast("int").alias("page"),
+                     "activity_id", "status", "fetched_at", "body"])
+    cols = ["source", "account_id", "page", "activity_id", "status", "fetched_at", "reason", "body"]
+    return lst.select(*cols).unionByName(det.select(*cols))
