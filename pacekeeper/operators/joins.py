@@ -1,0 +1,22 @@
+"""Joins of a large table with a side that is usually small (a per-sport model,
+per-athlete marks, the account list).
+
+The small side is broadcast only after its row count is checked against a bound;
+beyond the bound the join stays a shuffle join, where adaptive execution still
+splits a skewed key.  The count runs on the already reduced side, so it is cheap."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def join_with_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``big.join(small, on, how)``, broadcasting ``small`` when it has at most ``max_rows`` rows."""
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti"):
+        raise ValueError(f"the small side can only be the right side of an inner, left, semi or anti join: {how}")
+    fits = small.limit(max_rows + 1).count() <= max_rows
+    return big.join(F.broadcast(small) if fits else small, on, how)

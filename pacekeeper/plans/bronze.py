@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from pacekeeper.functions.time import parse_utc_instant, utc_iso_week_monday
 from pacekeeper.operators import details as D
+from pacekeeper.operators.joins import join_with_small
 from pacekeeper.operators.parsing import parse_document
 from pacekeeper.schema import ACTIVITY_SCHEMA, COLUMN_NAMES, PAYLOAD_COLUMNS, TABLE_NAME, mysql_column_types
 from pacekeeper.sources import tables
@@ -153,7 +154,7 @@ def late_uploaded_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = (_parsed_latest_details(spark, tables_dir)
             .select("activity_id", athlete_id_of(F.col("doc.athlete")).alias("athlete_id"),
                     F.col("doc.id").alias("id"), F.col("doc.start_date").alias("start_date")))
-    return (docs.join(marks, "athlete_id")
+    return (join_with_small(docs, marks, "athlete_id")
             .where(F.col("start_date").isNotNull() & (F.col("start_date") < F.col("mark")))
             .join(loaded_ids, "id", "left_anti")
             .select("athlete_id", "activity_id", "start_date", "mark"))

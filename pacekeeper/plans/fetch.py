@@ -19,6 +19,7 @@ from pacekeeper.functions.json import is_usable_detail
 from pacekeeper.functions.requests import detail_path, listing_path
 from pacekeeper.operators import details as D
 from pacekeeper.operators import listing as L
+from pacekeeper.operators.joins import join_with_small
 from pacekeeper.session import ensure_json_settings, new_scratch_path
 from pacekeeper.sources import tables
 from pacekeeper.sources.api import RetryPolicy, TokenProvider, refresh_tokens
@@ -54,12 +55,17 @@ def _newest_per(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
 
 # --- listing walk ------------------------------------------------------------------
 
-def _next_pages(landed: DataFrame, max_pages: int | None) -> DataFrame:
-    """Requests for accounts whose last landed page says paging goes on."""
+def _continues(max_pages: int | None) -> F.Column:
+    """Paging goes on after this landed page (decided once, when the page is landed)."""
     more = L.page_continues("status", "body", F.col("per_page"))
     if max_pages is not None:
         more = more & (F.col("page") < max_pages)
-    return landed.where(more).select("account_id", (F.col("page") + 1).alias("page"), "per_page")
+    return more
+
+
+def _next_pages(landed: DataFrame) -> DataFrame:
+    """Requests for accounts whose last landed page says paging goes on."""
+    return landed.where(F.col("continues")).select("account_id", (F.col("page") + 1).alias("page"), "per_page")
 
 
 def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir: str, *,
@@ -72,35 +78,35 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
     account also stops at a page with no response, which is not kept.  With
     ``per_page=None`` each account's page size is the one its page 1 answered
     with.  Rounds already in ``landing_dir`` are not fetched again: the walk
-    resumes after the last landed page of each account.
+    resumes after the last landed page of each account.  Each round lands its
+    responses with the continue-or-stop decision, so the next round's requests
+    come from a plain column filter over what was just written.
 
     Returns ``account_id, page, per_page, status, fetched_at, body`` of every kept page."""
     spark = accounts.sparkSession
     ensure_json_settings(spark)
-    cols = ["account_id", "page", "per_page", "status", "fetched_at", "body", "round"]
+    cols = ["account_id", "page", "per_page", "status", "fetched_at", "body"]
     acc = accounts.select("account_id").distinct()
     landed = _read_landed(spark, landing_dir)
     first = acc.select("account_id", F.lit(1).alias("page"), F.lit(per_page).cast("int").alias("per_page"))
     if landed is None:
         pending, round_no = first, 1
     else:
-        last = _newest_per(landed.select(*cols), ["account_id", "page"],
-                           ["fetched_at", "per_page", "status", "body", "round"])
+        last = _newest_per(landed, ["account_id", "page"], ["fetched_at", "per_page", "status", "body", "round"])
         tail = _newest_per(last, ["account_id"], ["page", "per_page", "status", "fetched_at", "body", "round"])
         started = tail.select("account_id")
-        pending = (_next_pages(tail.join(acc, "account_id", "left_semi"), max_pages)
-                   .unionByName(first.join(started, "account_id", "left_anti")))
+        resumed = tail.join(acc, "account_id", "left_semi").withColumn("continues", _continues(max_pages))
+        pending = _next_pages(resumed).unionByName(first.join(started, "account_id", "left_anti"))
         round_no = (landed.agg(F.max("round")).first()[0] or 0) + 1
     rounds = 0
     while not pending.isEmpty():
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"listing walk did not finish within {max_rounds} rounds")
-        got = _land(fetch_round(pending).select(*cols[:-1]), landing_dir, round_no)
-        pending = _next_pages(got, max_pages)
+        responses = fetch_round(pending).select(*cols).withColumn("continues", _continues(max_pages))
+        pending = _next_pages(_land(responses, landing_dir, round_no))
         round_no += 1
         rounds += 1
-    landed = _read_landed(spark, landing_dir)
-    kept = landed.where(F.col("status").isNotNull()).select(*cols[:-1])
+    kept = _read_landed(spark, landing_dir).where(F.col("status").isNotNull()).select(*cols)
     return _newest_per(kept, ["account_id", "page"], ["per_page", "status", "fetched_at", "body"])
 
 
@@ -180,7 +186,7 @@ def refetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail requests for the missing ids of accounts whose token is still active."""
     active = tables.accounts(spark, tables_dir).where(F.col("token_state") == "active").select("account_id")
     missing = missing_detail_ids(spark, tables_dir)
-    return (missing.join(active, "account_id", "left_semi")
+    return (join_with_small(missing, active, "account_id", "left_semi")
             .select("account_id", "activity_id", detail_path(F.col("activity_id")).alias("path")))
 
 
