@@ -29,9 +29,9 @@ def rejection_reason(status: str, body: str, expected: str) -> F.Column:
     top level); null when it is accepted.  The JSON check appears once."""
     ok = F.col(status) == 200
     kind = json_top_level(body)
-    verdict = (F.when(kind == F.lit(expected), F.lit(None).cast("string"))
+    outcome = (F.when(kind == F.lit(expected), F.lit(None).cast("string"))
                .when(kind.isNotNull(), F.lit("shape")).otherwise(F.lit("malformed")))
-    return F.when(ok, verdict).otherwise(F.lit("status"))
+    return F.when(ok, outcome).otherwise(F.lit("status"))
 
 
 def _rejected(df: DataFrame, reason: F.Column, cols: list) -> DataFrame:

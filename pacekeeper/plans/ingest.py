@@ -7,26 +7,69 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacekeeper.functions.json import is_json_object, is_usable_detail
 from pacekeeper.operators.details import usable_details
+from pacekeeper.operators.validation import quarantine_rejects as rejects
+from pacekeeper.session import ensure_json_settings
+from pacekeeper.sinks.jdbc import append_jdbc, ensure_table
+from pacekeeper.sinks.parquet import append_parquet_partitioned
 from pacekeeper.operators.parsing import documents_to_activities, preview as preview_rows
 from pacekeeper.operators.parsing import union_batches as union_onto_empty
 from pacekeeper.sources import tables
 
 
-def activity_batch(details: DataFrame, load_ts=None) -> DataFrame:
-    """Usable detail responses parsed, flattened and stamped: one 64-column row per
+ON_ERROR = ("reject", "keep", "fail")
+
+
+def activity_batch(details: DataFrame, load_ts=None, on_error: str = "reject") -> DataFrame:
+    """Detail responses parsed, flattened and stamped: one 64-column row per loaded
     response, in table order.  A plan of scan, filter and projection only: no
-    shuffle and no Python."""
-    docs = usable_details(details).select(F.col("body").alias("value"))
-    return documents_to_activities(docs, "value", load_ts)
+    shuffle and no Python.
+
+    ``on_error`` decides what happens to responses that are not usable:
+    ``reject`` leaves them out (``quarantine_rejects`` keeps them apart),
+    ``keep`` loads every well-formed JSON object whatever its status, so API
+    error objects become rows with only the load time set, and ``fail`` stops
+    the job at the first unusable response."""
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    ensure_json_settings(details.sparkSession)
+    if on_error == "reject":
+        docs = usable_details(details)
+    elif on_error == "keep":
+        docs = details.where(is_json_object("body"))
+    else:
+        ok = is_usable_detail("status", "body")
+        docs = details.where(F.when(ok, F.lit(True)).otherwise(
+            F.raise_error(F.lit("unusable detail response (status not 200 or body not a JSON object)"))))
+    return documents_to_activities(docs.select(F.col("body").alias("value")), "value", load_ts)
+
+
+def load_activities(spark: SparkSession, tables_dir: str, *, parquet_path: str | None = None,
+                    jdbc_url: str | None = None, jdbc_properties: dict | None = None,
+                    rejects_path: str | None = None, load_ts=None, on_error: str = "reject") -> None:
+    """The whole load: append one batch from the recorded detail responses to the
+    date-partitioned Parquet copy and/or the JDBC table, and append the refused
+    responses to ``rejects_path``.  One load time for the whole run; each sink
+    reads the batch plan once (appends are at-least-once per partition)."""
+    ts = load_ts if load_ts is not None else datetime.now(timezone.utc)
+    batch = activity_batch(tables.activity_details(spark, tables_dir), ts, on_error)
+    if rejects_path:
+        (rejects(tables.listing_pages(spark, tables_dir), tables.activity_details(spark, tables_dir))
+         .write.mode("append").parquet(rejects_path))
+    if parquet_path:
+        append_parquet_partitioned(batch, parquet_path)
+    if jdbc_url:
+        ensure_table(spark, jdbc_url, jdbc_properties or {})
+        append_jdbc(batch, jdbc_url, jdbc_properties or {})
 
 
-def ingest_activities(spark: SparkSession, tables_dir: str, load_ts=None) -> DataFrame:
+def ingest_activities(spark: SparkSession, tables_dir: str, load_ts=None, on_error: str = "reject") -> DataFrame:
     """The rows one load appends to the activity table from the recorded detail
     responses.  Every usable response is loaded, as the table is append-only and
     keyless; ``load_ts`` defaults to one instant for the whole run."""
     ts = load_ts if load_ts is not None else datetime.now(timezone.utc)
-    return activity_batch(tables.activity_details(spark, tables_dir), ts)
+    return activity_batch(tables.activity_details(spark, tables_dir), ts, on_error)
 
 
 def parse_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,6 +89,8 @@ def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first 20 rows of the activity table by load time and id, cells cut to 20
-    characters, as a console preview shows them."""
-    return preview_rows(tables.bronze(spark, tables_dir), ["upload_ts", "id", "name"], n=20)
+    """The first 20 rows of the activity table by load time and id (the other
+    columns break ties), cells cut to 20 characters, as a console preview shows them."""
+    b = tables.bronze(spark, tables_dir)
+    order = ["upload_ts", "id"] + [c for c in b.columns if c not in ("upload_ts", "id")]
+    return preview_rows(b, order, n=20)

@@ -23,7 +23,7 @@ BODIES = [
 
 
 def python_kind(text):
-    """Reference: Python's strict parser, NaN and Infinity refused."""
+    """Expected kind from Python's strict parser, NaN and Infinity refused."""
     if text is None:
         return None
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pacekeeper.plans import quality, reference_sql
+from pacekeeper.plans import quality, expected_sql
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -25,5 +25,5 @@ def test_matches_sql(spark, name, folder):
     import os
     tables_dir = os.path.join(data_root(), folder)
     got = rows_of_spark(JOBS[name](spark, tables_dir))
-    want = rows_of_duck(duck(tables_dir), reference_sql(name))
+    want = rows_of_duck(duck(tables_dir), expected_sql(name))
     assert_same_rows(got, want)

@@ -11,7 +11,7 @@ import pytest
 from pacekeeper.plans import quality
 from pacekeeper.schema import PAYLOAD_COLUMNS
 from tests.conftest import data_root
-from tests.reference_parse import parse_record, strict_object
+from tests.plain_parse import parse_record, strict_object
 
 
 def usable_rows(tables_dir):

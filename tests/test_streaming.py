@@ -10,7 +10,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from pacekeeper.streaming import jobs, reference_sql
+from pacekeeper.streaming import jobs, expected_sql
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -36,7 +36,7 @@ def split_tables(src: str, parts: int, seed: int) -> str:
 def test_final_table_matches_sql(spark, name):
     tables_dir = os.path.join(data_root(), "odd")
     got = rows_of_spark(getattr(jobs, name)(spark, tables_dir))
-    assert_same_rows(got, rows_of_duck(duck(tables_dir), reference_sql(name)))
+    assert_same_rows(got, rows_of_duck(duck(tables_dir), expected_sql(name)))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -44,7 +44,7 @@ def test_any_order_and_batch_size(spark, name):
     src = os.path.join(data_root(), "odd")
     folder = split_tables(src, parts=6, seed=len(name))
     got = rows_of_spark(getattr(jobs, name)(spark, folder, max_files_per_trigger=2))
-    assert_same_rows(got, rows_of_duck(duck(src), reference_sql(name)))
+    assert_same_rows(got, rows_of_duck(duck(src), expected_sql(name)))
 
 
 def test_restart_resumes_from_checkpoint(spark):
@@ -57,4 +57,4 @@ def test_restart_resumes_from_checkpoint(spark):
     jobs.stream_latest_activity_state(spark, folder, state_dir=state)
     os.rename(os.path.join(moved, late), os.path.join(folder, late))
     got = rows_of_spark(jobs.stream_latest_activity_state(spark, folder, state_dir=state))
-    assert_same_rows(got, rows_of_duck(duck(src), reference_sql("stream_latest_activity_state")))
+    assert_same_rows(got, rows_of_duck(duck(src), expected_sql("stream_latest_activity_state")))
