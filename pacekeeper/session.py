@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,14 +23,20 @@ def shared_scratch_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Landed responses and lineage cuts are written below it, so every executor
-    can read them and they outlive a lost executor.  There is deliberately no
-    fallback to a machine-local temporary folder."""
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    can read them and they outlive a lost executor.  On a cluster an unset
+    folder is an error: a machine-local folder would not be shared.  A local-mode
+    session (driver and executors on one machine) gets a fresh temporary folder
+    as its checkpoint folder instead."""
+    sc = spark.sparkContext
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pacekeeper-checkpoints-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
