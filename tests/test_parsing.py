@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from pacekeeper.operators.parsing import (documents_to_activities, flatten_struct, parse_activities, preview,
                                           stamp_load_time, union_batches)
