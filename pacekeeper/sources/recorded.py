@@ -18,13 +18,14 @@ class RecordedListing:
     """Listing responses keyed by ``(account_id, page)``: the newest recorded
     response per page (ties: larger status, then larger body).
 
-    The selection is computed once and written to the shared scratch folder, so
-    every round reads a small, page-filtered slice instead of re-aggregating."""
+    The selection is computed once and written to the shared scratch folder,
+    partitioned by page, so each round's join reads only the page folders its
+    requests ask for (dynamic partition pruning) instead of the whole history."""
 
     def __init__(self, listing_pages: DataFrame):
         spark = listing_pages.sparkSession
         path = new_scratch_path(spark, "recorded-listing")
-        latest_listing_response(listing_pages).write.parquet(path)
+        latest_listing_response(listing_pages).write.partitionBy("page").parquet(path)
         self.responses = spark.read.parquet(path)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
