@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pacekeeper.functions.keys import content_key
 from pacekeeper.functions.time import parse_utc_instant, utc_iso_week_monday
 from pacekeeper.operators import details as D
 from pacekeeper.operators.joins import join_with_small
@@ -109,10 +110,11 @@ def approx_distance_quantiles_per_sport(spark: SparkSession, tables_dir: str, ac
 
 def load_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per earlier load run (one ``upload_ts``): rows loaded, empty rows (null id),
-    distinct ids and exact repeats.  Repeats collapse map-side on the full row first;
-    the later levels only see distinct rows."""
+    distinct ids and exact repeats.  Rows are grouped by a content key of all 64
+    columns, so repeats collapse map-side and the shuffle carries keys, not rows."""
     b = tables.bronze(spark, tables_dir)
-    rows = b.groupBy(*[F.col(f"`{c}`") for c in COLUMN_NAMES]).agg(F.count(F.lit(1)).alias("copies"))
+    rows = (b.select("upload_ts", "id", content_key(*[F.col(f"`{c}`") for c in COLUMN_NAMES]).alias("row_key"))
+            .groupBy("upload_ts", "id", "row_key").agg(F.count(F.lit(1)).alias("copies")))
     per_id = (rows.groupBy("upload_ts", "id")
               .agg(F.sum("copies").alias("loaded"), F.count(F.lit(1)).alias("distinct_rows")))
     return (per_id.groupBy("upload_ts")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pacekeeper.functions.json import is_well_formed_json
+from pacekeeper.functions.keys import content_key
 from pacekeeper.functions.time import utc_date
 from pacekeeper.operators import details as D
 from pacekeeper.operators.parsing import parse_document
@@ -101,9 +102,10 @@ def duplicate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edited_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activities whose usable detail parsed to more than one version (all 63 payload
     columns compared), with the first and last usable fetch.  Versions are counted
-    exactly: first per (activity, parsed record), then per activity, both combinable."""
+    per (activity, content key of the parsed record), then per activity, both
+    combinable; the shuffle carries 32-byte keys, not documents."""
     usable = D.usable_details(tables.activity_details(spark, tables_dir))
-    versions = (usable.select("activity_id", "fetched_at", parse_document("body").alias("v"))
+    versions = (usable.select("activity_id", "fetched_at", content_key(parse_document("body")).alias("v"))
                 .groupBy("activity_id", "v")
                 .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")))
     return (versions.groupBy("activity_id")
