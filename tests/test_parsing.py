@@ -104,3 +104,13 @@ def test_mysql_ddl():
     assert "`private` BOOLEAN NULL" in ddl and "`type` TEXT NULL" in ddl and "`map` TEXT NULL" in ddl
     assert "PRIMARY KEY" not in ddl and "NOT NULL" not in ddl
     assert "MEDIUMTEXT" in mysql_create_table(text_type="MEDIUMTEXT")
+
+
+def test_schema_override_reads_pr_count_as_count(spark):
+    from pyspark.sql import types as T
+    from pacekeeper.schema import schema_with_overrides
+    schema = schema_with_overrides({"pr_count": T.IntegerType()})
+    rows = documents_to_activities(documents_from_rows(spark, ['{"id":1,"pr_count":2}', '{"id":2,"pr_count":true}']),
+                                   "value", LOAD_TS, schema=schema).collect()
+    assert [r.pr_count for r in rows] == [2, None]
+    assert [f.name for f in schema.fields] == COLUMN_NAMES
