@@ -104,3 +104,28 @@ def test_sample_is_reproducible_and_usable(spark):
     usable = sum(1 for _ in usable_rows(tables_dir))
     assert abs(len(a) - 0.1 * usable) < 5 * (0.1 * 0.9 * usable) ** 0.5
     assert all(r.status == 200 and strict_object(r.body) is not None for r in a)
+
+
+def test_distance_quartiles_within_rank_bound(spark):
+    import duckdb
+
+    from pacekeeper.plans import bronze
+    from pacekeeper.plans import expected_sql
+    tables_dir = os.path.join(data_root(), "sf0.1")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW activity_detail_bronze AS SELECT * FROM "
+                f"read_parquet('{os.path.join(tables_dir, 'activity_detail_bronze.parquet')}')")
+    typed = con.execute(expected_sql("typed_activities")).fetchall()
+    by_sport = collections.defaultdict(list)
+    for r in typed:
+        if r[5] is not None:
+            by_sport[r[4]].append(r[5])
+    got = {r.sport_type: r for r in bronze.approx_distance_quantiles_per_sport(spark, tables_dir).collect()}
+    assert set(got) == set(by_sport)
+    for sport, vals in by_sport.items():
+        vals.sort()
+        g = got[sport]
+        assert g.n == len(vals)
+        for q, v in ((0.25, g.q25), (0.5, g.q50), (0.75, g.q75)):
+            ranks = [i for i, x in enumerate(vals, start=1) if x == v]
+            assert ranks and min(abs(k - q * len(vals)) for k in ranks) <= max(1.0, 0.01 * len(vals))
