@@ -12,7 +12,7 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeeper.functions.json import is_usable_detail
@@ -31,10 +31,12 @@ FetchRound = Callable[[DataFrame], DataFrame]
 # --- landing -----------------------------------------------------------------------
 
 def _land(df: DataFrame, landing_dir: str, round_no: int) -> DataFrame:
-    """Write one round once (a fresh folder per attempt) and read it back."""
+    """Write one round once (a fresh folder per attempt) and read it back with the
+    schema it was written with (no footer-reading job per round)."""
     path = f"{landing_dir.rstrip('/')}/round-{round_no:05d}-{uuid.uuid4().hex[:8]}"
-    df.withColumn("round", F.lit(round_no)).write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    out = df.withColumn("round", F.lit(round_no))
+    out.write.parquet(path)
+    return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def _read_landed(spark: SparkSession, landing_dir: str) -> DataFrame | None:
@@ -99,11 +101,16 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
         pending = _next_pages(resumed).unionByName(first.join(started, "account_id", "left_anti"))
         round_no = (landed.agg(F.max("round")).first()[0] or 0) + 1
     rounds = 0
-    while not pending.isEmpty():
+    more = not pending.isEmpty()
+    while more:
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"listing walk did not finish within {max_rounds} rounds")
-        responses = fetch_round(pending).select(*cols).withColumn("continues", _continues(max_pages))
+        # Count the accounts that go on while the round is written: no extra job.
+        going_on = Observation(f"listing-round-{round_no}")
+        responses = (fetch_round(pending).select(*cols).withColumn("continues", _continues(max_pages))
+                     .observe(going_on, F.count_if(F.col("continues")).alias("n")))
         pending = _next_pages(_land(responses, landing_dir, round_no))
+        more = (going_on.get.get("n") or 0) > 0
         round_no += 1
         rounds += 1
     kept = _read_landed(spark, landing_dir).where(F.col("status").isNotNull()).select(*cols)
