@@ -10,9 +10,9 @@ from pacekeeper.functions.json import is_well_formed_json
 from pacekeeper.functions.keys import content_key
 from pacekeeper.functions.time import utc_date
 from pacekeeper.operators import details as D
-from pacekeeper.operators.parsing import parse_document
+from pacekeeper.operators.parsing import parse_document, payload_schema
 from pacekeeper.operators.validation import mark_valid_json, quarantine_rejects as rejects
-from pacekeeper.schema import COLUMN_NAMES, PAYLOAD_COLUMNS
+from pacekeeper.schema import COLUMN_NAMES
 from pacekeeper.session import ensure_json_settings
 from pacekeeper.sources import tables
 
@@ -128,16 +128,21 @@ def type_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payload column, how many usable documents held a non-null value there
     that the fixed schema read as null (a number in ``pr_count``, text in a flag).
 
-    Two parses of the same text: every column as text (present and not JSON null)
-    against the typed parse; one pass, one combinable aggregation."""
+    Only non-text columns can lose a value (a text column takes any JSON value as
+    text), so both parses are narrowed to those 13: every one read as text
+    (present and not JSON null) against the typed parse, in one pass and one
+    combinable aggregation."""
     usable = D.usable_details(tables.activity_details(spark, tables_dir))
-    as_text = T.StructType([T.StructField(c, T.StringType()) for c in PAYLOAD_COLUMNS])
-    parsed = usable.select(F.from_json("body", as_text).alias("raw"), parse_document("body").alias("typed"))
+    typed_fields = [f for f in payload_schema().fields if not isinstance(f.dataType, T.StringType)]
+    names = [f.name for f in typed_fields]
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in names])
+    parsed = usable.select(F.from_json("body", as_text).alias("raw"),
+                           F.from_json("body", T.StructType(typed_fields)).alias("typed"))
     sums = parsed.agg(*[
         F.count(F.when(F.col(f"raw.`{c}`").isNotNull() & F.col(f"typed.`{c}`").isNull(), F.lit(1))).alias(c)
-        for c in PAYLOAD_COLUMNS])
+        for c in names])
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("mismatches"))
-                                for c in PAYLOAD_COLUMNS]))
+                                for c in names]))
     return (sums.select(pairs.alias("p")).select("p.column_name", "p.mismatches")
             .where(F.col("mismatches") > 0))
 
