@@ -44,3 +44,22 @@ def shared_scratch_dir(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder below the shared scratch folder for this run."""
     return f"{shared_scratch_dir(spark)}/pacekeeper/{purpose}-{uuid.uuid4().hex}"
+
+
+def cluster_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for a large load, sized from the input.
+
+    Shuffle partitions aim at ``target_partition_bytes`` of input each (at least
+    two waves of the cluster's cores), so a partition's rows fit an executor's
+    memory and spill stays rare; adaptive execution then merges small partitions
+    and splits skewed ones (a hot account or activity)."""
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.variant.allowDuplicateKeys": "true",
+    }
