@@ -12,6 +12,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +41,11 @@ def _land(df: DataFrame, landing_dir: str, round_no: int) -> DataFrame:
 
 
 def _read_landed(spark: SparkSession, landing_dir: str) -> DataFrame | None:
+    """Everything landed so far, or None when nothing was landed yet."""
     try:
         return spark.read.option("recursiveFileLookup", "true").parquet(landing_dir)
-    except Exception as e:  # nothing landed yet
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
