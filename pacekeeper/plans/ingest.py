@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeeper.functions.json import is_json_object, is_usable_detail
-from pacekeeper.operators.details import usable_details
+from pacekeeper.functions.keys import content_key
+from pacekeeper.operators.details import latest_detail_per_activity, usable_details
 from pacekeeper.operators.validation import quarantine_rejects as rejects
+from pacekeeper.plans.bronze import newest_row_per_id
+from pacekeeper.schema import COLUMN_NAMES, PAYLOAD_COLUMNS
 from pacekeeper.session import ensure_json_settings
 from pacekeeper.sinks.jdbc import append_jdbc, ensure_table
 from pacekeeper.sinks.parquet import append_parquet_partitioned
@@ -72,6 +75,25 @@ def ingest_activities(spark: SparkSession, tables_dir: str, load_ts=None, on_err
     return activity_batch(tables.activity_details(spark, tables_dir), ts, on_error)
 
 
+def incremental_batch(spark: SparkSession, tables_dir: str, load_ts=None) -> DataFrame:
+    """Only what changed since the table was last loaded: the newest usable version
+    of each activity whose id is not in the table yet, or whose 63 payload columns
+    differ from the newest loaded row of that id.  Loading this instead of every
+    response keeps reruns from piling up copies.
+
+    Both sides are reduced to one row per id, and the table side to a 32-byte
+    content key, before the join; the new side keeps its documents."""
+    ts = load_ts if load_ts is not None else datetime.now(timezone.utc)
+    latest = latest_detail_per_activity(tables.activity_details(spark, tables_dir))
+    new = documents_to_activities(latest.select(F.col("body").alias("value")), "value", ts)
+    new = new.where(F.col("id").isNotNull()).withColumn(
+        "new_key", content_key(*[F.col(f"`{c}`") for c in PAYLOAD_COLUMNS]))
+    old = (newest_row_per_id(tables.bronze(spark, tables_dir), COLUMN_NAMES)
+           .select("id", content_key(*[F.col(f"`{c}`") for c in PAYLOAD_COLUMNS]).alias("old_key")))
+    changed = new.join(old, "id", "left").where(F.col("old_key").isNull() | (F.col("old_key") != F.col("new_key")))
+    return changed.select(*[F.col(f"`{c}`") for c in COLUMN_NAMES])
+
+
 def parse_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parse step alone over the saved JSON documents: each line's text read with
     the fixed schema, flattened, stamped; lines that are not objects give empty rows,
