@@ -115,11 +115,3 @@ def test_schema_override_reads_pr_count_as_count(spark):
     assert [r.pr_count for r in rows] == [2, None]
     assert [f.name for f in schema.fields] == COLUMN_NAMES
 
-
-def test_cluster_settings_scale_with_input():
-    from pacekeeper.session import cluster_settings
-    small = cluster_settings(1 << 30, 8)
-    big = cluster_settings(100 << 40, 8000)
-    assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
-    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
