@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from pacekeeper.session import cluster_settings
 
 
