@@ -65,6 +65,30 @@ def is_json_array(body: str | Column) -> Column:
     return F.coalesce(b.rlike(_LEADING_WS + "\\[") & is_well_formed_json(b), F.lit(False))
 
 
+# Column with the body's JSON top level, written when a response is landed, so
+# later jobs read the verdict instead of parsing every body again.
+LANDED_KIND = "body_kind"
+
+
+def body_kind(df, body: str = "body") -> Column:
+    """The body's JSON top level (``'object'``, ``'array'``, ``'scalar'``; null when
+    not well-formed): the landed ``body_kind`` column when ``df`` has one, else
+    computed from the text now."""
+    return F.col(LANDED_KIND) if LANDED_KIND in df.columns else json_top_level(body)
+
+
+def usable_response(df, expected: str, status: str = "status", body: str = "body") -> Column:
+    """HTTP 200 and a body whose top level is ``expected`` (``'object'`` for details,
+    ``'array'`` for listings); never null."""
+    return (F.coalesce(F.col(status) == 200, F.lit(False))
+            & F.coalesce(body_kind(df, body) == F.lit(expected), F.lit(False)))
+
+
+def with_body_kind(df, body: str = "body"):
+    """``df`` with the ``body_kind`` column, for landing responses once with their verdict."""
+    return df if LANDED_KIND in df.columns else df.withColumn(LANDED_KIND, json_top_level(body))
+
+
 def is_usable_detail(status: str | Column, body: str | Column) -> Column:
     """A detail response the load accepts: HTTP 200 and one well-formed JSON object."""
     return F.coalesce(_col(status) == 200, F.lit(False)) & is_json_object(body)

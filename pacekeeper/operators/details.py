@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.functions.json import is_usable_detail
+from pacekeeper.functions.json import usable_response
 from pacekeeper.session import ensure_json_settings
 
 
 def usable_details(details: DataFrame) -> DataFrame:
     """Rows with HTTP 200 whose body is one well-formed JSON object."""
     ensure_json_settings(details.sparkSession)
-    return details.where(is_usable_detail("status", "body"))
+    return details.where(usable_response(details, "object"))
 
 
 def descending_text_key(c: F.Column) -> F.Column:

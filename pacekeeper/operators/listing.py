@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.functions.json import (is_json_array, is_usable_listing, parse_variant,
-                                       variant_elements, variant_integer)
+from pacekeeper.functions.json import (is_json_array, parse_variant, usable_response, variant_elements,
+                                       variant_integer)
 from pacekeeper.session import ensure_json_settings
 
 
@@ -15,7 +15,7 @@ def latest_usable_listing(listing: DataFrame) -> DataFrame:
     body; ties on ``fetched_at`` go to the larger body.  One aggregation, combined
     map-side, so repeated landings of a page collapse before the shuffle."""
     ensure_json_settings(listing.sparkSession)
-    return (listing.where(is_usable_listing("status", "body"))
+    return (listing.where(usable_response(listing, "array"))
             .groupBy("account_id", "page")
             .agg(F.max(F.struct("fetched_at", "body")).alias("r"))
             .select("account_id", "page", "r.fetched_at", "r.body"))
@@ -50,8 +50,10 @@ def extract_activity_ids(listing: DataFrame, n: int | None = 10) -> DataFrame:
     return explode_listing_ids(latest_usable_listing(listing), n)
 
 
-def page_continues(status: str, body: str, per_page) -> F.Column:
-    """Paging goes on after this response: HTTP 200, a JSON array, at least ``per_page`` long."""
+def page_continues(status: str, body: str, per_page, kind: F.Column | None = None) -> F.Column:
+    """Paging goes on after this response: HTTP 200, a JSON array, at least ``per_page``
+    long.  ``kind`` is the body's known JSON top level, if already computed."""
     pp = per_page if isinstance(per_page, F.Column) else F.lit(per_page)
-    return F.coalesce((F.col(status) == 200) & is_json_array(body)
+    is_array = is_json_array(body) if kind is None else (kind == F.lit("array"))
+    return F.coalesce((F.col(status) == 200) & is_array
                       & (F.json_array_length(F.col(body)) >= pp), F.lit(False))

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.functions.json import is_usable_detail
+from pacekeeper.functions.json import LANDED_KIND, usable_response, with_body_kind
 from pacekeeper.functions.requests import detail_path, listing_path
 from pacekeeper.operators import details as D
 from pacekeeper.operators import listing as L
@@ -60,8 +60,9 @@ def _newest_per(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
 # --- listing walk ------------------------------------------------------------------
 
 def _continues(max_pages: int | None) -> F.Column:
-    """Paging goes on after this landed page (decided once, when the page is landed)."""
-    more = L.page_continues("status", "body", F.col("per_page"))
+    """Paging goes on after this landed page (decided once, when the page is landed,
+    from its ``body_kind``)."""
+    more = L.page_continues("status", "body", F.col("per_page"), F.col(LANDED_KIND))
     if max_pages is not None:
         more = more & (F.col("page") < max_pages)
     return more
@@ -86,7 +87,8 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
     responses with the continue-or-stop decision, so the next round's requests
     come from a plain column filter over what was just written.
 
-    Returns ``account_id, page, per_page, status, fetched_at, body`` of every kept page."""
+    Returns ``account_id, page, per_page, status, fetched_at, body, body_kind`` of
+    every kept page."""
     spark = accounts.sparkSession
     ensure_json_settings(spark)
     cols = ["account_id", "page", "per_page", "status", "fetched_at", "body"]
@@ -99,7 +101,8 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
         last = _newest_per(landed, ["account_id", "page"], ["fetched_at", "per_page", "status", "body", "round"])
         tail = _newest_per(last, ["account_id"], ["page", "per_page", "status", "fetched_at", "body", "round"])
         started = tail.select("account_id")
-        resumed = tail.join(acc, "account_id", "left_semi").withColumn("continues", _continues(max_pages))
+        resumed = (with_body_kind(tail.join(acc, "account_id", "left_semi"))
+                   .withColumn("continues", _continues(max_pages)))
         pending = _next_pages(resumed).unionByName(first.join(started, "account_id", "left_anti"))
         round_no = (landed.agg(F.max("round")).first()[0] or 0) + 1
     rounds = 0
@@ -109,14 +112,15 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
             raise RuntimeError(f"listing walk did not finish within {max_rounds} rounds")
         # Count the accounts that go on while the round is written: no extra job.
         going_on = Observation(f"listing-round-{round_no}")
-        responses = (fetch_round(pending).select(*cols).withColumn("continues", _continues(max_pages))
+        responses = (with_body_kind(fetch_round(pending).select(*cols))
+                     .withColumn("continues", _continues(max_pages))
                      .observe(going_on, F.count_if(F.col("continues")).alias("n")))
         pending = _next_pages(_land(responses, landing_dir, round_no))
         more = (going_on.get.get("n") or 0) > 0
         round_no += 1
         rounds += 1
-    kept = _read_landed(spark, landing_dir).where(F.col("status").isNotNull()).select(*cols)
-    return _newest_per(kept, ["account_id", "page"], ["per_page", "status", "fetched_at", "body"])
+    kept = _read_landed(spark, landing_dir).where(F.col("status").isNotNull()).select(*cols, LANDED_KIND)
+    return _newest_per(kept, ["account_id", "page"], ["per_page", "status", "fetched_at", "body", LANDED_KIND])
 
 
 def scan_activity_pages(spark: SparkSession, tables_dir: str, max_pages: int = 1, per_page: int = 10) -> DataFrame:
@@ -135,7 +139,7 @@ def fetch_all_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     recorded = RecordedListing(tables.listing_pages(spark, tables_dir))
     pages = walk_listing_pages(tables.accounts(spark, tables_dir), recorded,
                                new_scratch_path(spark, "listing-landing"), max_pages=None, per_page=None)
-    usable = pages.where(L.is_usable_listing("status", "body"))
+    usable = pages.where(usable_response(pages, "array"))
     return L.explode_listing_ids(usable, n=None)
 
 
@@ -176,7 +180,7 @@ def _request_stats(details: DataFrame) -> DataFrame:
     return (details.groupBy("account_id", "activity_id")
             .agg(F.max(F.struct("fetched_at", "status")).getField("status").alias("last_status"),
                  F.count(F.lit(1)).alias("attempts"),
-                 F.max(is_usable_detail("status", "body")).alias("has_usable")))
+                 F.max(usable_response(details, "object")).alias("has_usable")))
 
 
 def missing_detail_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,9 +213,12 @@ def attempt_outcomes(attempts: DataFrame) -> DataFrame:
     look at usable attempts.  Copies collapse first, so each distinct attempt is
     checked for JSON once."""
     ensure_json_settings(attempts.sparkSession)
-    distinct = (attempts.groupBy("account_id", "activity_id", "status", "fetched_at", "body").count()
-                .select("account_id", "activity_id", "status", "fetched_at",
-                        is_usable_detail("status", "body").alias("usable")))
+    keys = ["account_id", "activity_id", "status", "fetched_at", "body"]
+    if LANDED_KIND in attempts.columns:
+        keys.append(LANDED_KIND)
+    collapsed = attempts.groupBy(*keys).count()
+    distinct = collapsed.select("account_id", "activity_id", "status", "fetched_at",
+                                usable_response(collapsed, "object").alias("usable"))
     return (distinct.groupBy("account_id", "activity_id")
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.max(F.struct("fetched_at", "status")).getField("status").alias("final_status"),
@@ -234,8 +241,8 @@ def fetch_details_in_rounds(requests: DataFrame, fetch_round: FetchRound, landin
             break
         if round_no > 1:
             sleep(policy.delay(round_no - 2))
-        got = _land(fetch_round(pending).select("account_id", "activity_id", "status", "fetched_at", "body"),
-                    landing_dir, round_no)
+        got = _land(with_body_kind(fetch_round(pending).select(
+            "account_id", "activity_id", "status", "fetched_at", "body")), landing_dir, round_no)
         pending = got.where((F.col("status") == 429) | F.col("status").between(500, 599)).select(
             "account_id", "activity_id")
     return attempt_outcomes(_read_landed(requests.sparkSession, landing_dir))

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.functions.json import is_json_object, is_usable_detail
+from pacekeeper.functions.json import body_kind, usable_response
 from pacekeeper.functions.keys import content_key
 from pacekeeper.operators.details import latest_detail_per_activity, usable_details
 from pacekeeper.operators.parsing import documents_to_activities, preview as preview_rows
@@ -40,9 +40,9 @@ def activity_batch(details: DataFrame, load_ts=None, on_error: str = "reject") -
     if on_error == "reject":
         docs = usable_details(details)
     elif on_error == "keep":
-        docs = details.where(is_json_object("body"))
+        docs = details.where(F.coalesce(body_kind(details) == F.lit("object"), F.lit(False)))
     else:
-        ok = is_usable_detail("status", "body")
+        ok = usable_response(details, "object")
         docs = details.where(F.when(ok, F.lit(True)).otherwise(
             F.raise_error(F.lit("unusable detail response (status not 200 or body not a JSON object)"))))
     return documents_to_activities(docs.select(F.col("body").alias("value")), "value", load_ts)

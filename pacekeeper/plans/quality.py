@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacekeeper.functions.json import is_well_formed_json
+from pacekeeper.functions.json import body_kind
 from pacekeeper.functions.keys import content_key
 from pacekeeper.functions.time import utc_date
 from pacekeeper.operators import details as D
@@ -43,7 +43,7 @@ def extract_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     JSON give nulls."""
     ensure_json_settings(spark)
     det = tables.activity_details(spark, tables_dir)
-    f = F.when(is_well_formed_json("body"), F.from_json("body", _FIELD_SCHEMA))
+    f = F.when(body_kind(det).isNotNull(), F.from_json("body", _FIELD_SCHEMA))
     return (det.select(*DETAIL_KEYS, f.alias("f"))
             .select(*DETAIL_KEYS, F.col("f.id").alias("doc_id"), F.col("f.athlete.id").alias("athlete_id"),
                     F.col("f.start_date").alias("start_date"), F.col("f.message").alias("message")))
@@ -66,9 +66,10 @@ def account_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     (a hot account is pre-aggregated in every task), then joined to the accounts,
     one row each side."""
     ensure_json_settings(spark)
-    calls = (tables.listing_pages(spark, tables_dir).select("account_id", "status", "fetched_at", "body")
-             .unionByName(tables.activity_details(spark, tables_dir)
-                          .select("account_id", "status", "fetched_at", "body")))
+    lst = tables.listing_pages(spark, tables_dir)
+    det = tables.activity_details(spark, tables_dir)
+    calls = (lst.select("account_id", "status", "fetched_at", body_kind(lst).alias("kind"))
+             .unionByName(det.select("account_id", "status", "fetched_at", body_kind(det).alias("kind"))))
     s = F.col("status")
 
     def n(cond):
@@ -81,7 +82,7 @@ def account_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
         n(s == 401).alias("unauthorized"),
         n(s == 404).alias("not_found"),
         n(s.between(500, 599)).alias("server_error"),
-        n((s == 200) & ~is_well_formed_json("body")).alias("malformed"),
+        n((s == 200) & F.col("kind").isNull()).alias("malformed"),
         F.max(F.when(s == 200, F.col("fetched_at"))).alias("last_ok_at"))
     counts = ["calls", "ok", "throttled", "unauthorized", "not_found", "server_error", "malformed"]
     acc = tables.accounts(spark, tables_dir).select("account_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.functions.json import is_usable_detail, is_usable_listing
+from pacekeeper.functions.json import usable_response
 from pacekeeper.functions.time import utc_hour
 from pacekeeper.operators.details import newest_usable
 from pacekeeper.operators.listing import explode_listing_ids
@@ -38,7 +38,7 @@ def latest_activity_state(details: DataFrame) -> DataFrame:
     """Per activity, the newest usable response so far and the usable-fetch count.
     A late-arriving older response never wins: the max is over ``fetched_at``."""
     ensure_json_settings(details.sparkSession)
-    return (details.where(is_usable_detail("status", "body"))
+    return (details.where(usable_response(details, "object"))
             .groupBy("activity_id")
             .agg(newest_usable().alias("best"), F.count(F.lit(1)).alias("n_fetches"))
             .select("activity_id", "best.account_id", "best.fetched_at", "best.body", "n_fetches"))
@@ -104,7 +104,7 @@ def stream_dedupe_responses(spark: SparkSession, tables_dir: str, state_dir: str
 def latest_listing_pages(listing: DataFrame) -> DataFrame:
     """Per ``(account_id, page)`` the newest usable listing response seen so far."""
     ensure_json_settings(listing.sparkSession)
-    return (listing.where(is_usable_listing("status", "body"))
+    return (listing.where(usable_response(listing, "array"))
             .groupBy("account_id", "page").agg(F.max(F.struct("fetched_at", "body")).alias("r"))
             .select("account_id", "page", "r.fetched_at", "r.body"))
 

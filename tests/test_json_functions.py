@@ -77,3 +77,15 @@ def test_typed_variant_reads(spark):
     assert r.f == 1.5 and r.e == 1000.0 and r.s_as_double is None
     assert r.s == "3" and r.i_as_string is None and r.o_as_string is None
     assert r.n is None and r.missing is None and r.dup == 2
+
+
+def test_landed_verdict_is_read_instead_of_the_text(spark):
+    from pacekeeper.functions.json import body_kind, usable_response, with_body_kind
+    df = spark.createDataFrame([(200, '{"a":1}'), (200, "[1]"), (200, "{"), (500, "{}")], "status int, body string")
+    landed = with_body_kind(df)
+    assert [r.body_kind for r in landed.collect()] == ["object", "array", None, "object"]
+    assert [r.u for r in landed.select(usable_response(landed, "object").alias("u")).collect()] == \
+        [True, False, False, False]
+    # a landed verdict wins over the text: the column is read, the body is not parsed again
+    forced = landed.withColumn("body_kind", F.lit(None).cast("string"))
+    assert [r.k for r in forced.select(body_kind(forced).alias("k")).collect()] == [None] * 4
