@@ -21,3 +21,33 @@ def test_matches_sql(spark, name, folder):
     got = rows_of_spark(getattr(fetch, name)(spark, tables_dir))
     want = rows_of_duck(duck(tables_dir), expected_sql(name))
     assert_same_rows(got, want)
+
+
+WALK_SQL = """
+WITH RECURSIVE chosen AS (
+  SELECT account_id, page, status, body FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY l.account_id, l.page
+                                   ORDER BY fetched_at DESC, status DESC, body DESC) AS rn
+    FROM listing_pages l JOIN accounts a ON a.account_id = l.account_id
+  ) WHERE rn = 1
+), k AS (
+  SELECT *, CASE WHEN arr THEN json_array_length(body) END AS len FROM (
+    SELECT *, COALESCE(json_valid(body) AND json_type(try_cast(body AS JSON)) = 'ARRAY', false) AS arr FROM chosen)
+), walk AS (
+  SELECT account_id, page, status, body, arr, len FROM k WHERE page = 1
+  UNION ALL
+  SELECT k.account_id, k.page, k.status, k.body, k.arr, k.len
+  FROM walk w JOIN k ON k.account_id = w.account_id AND k.page = w.page + 1
+  WHERE w.status = 200 AND w.arr AND w.len >= {per_page} AND w.page < {max_pages}
+)
+SELECT account_id, page, status, body FROM walk
+"""
+
+
+@pytest.mark.parametrize("max_pages,per_page", [(3, 10), (50, 30)])
+def test_scan_pages_deeper(spark, max_pages, per_page):
+    tables_dir = os.path.join(data_root(), "odd")
+    got = rows_of_spark(fetch.scan_activity_pages(spark, tables_dir, max_pages=max_pages, per_page=per_page))
+    want = rows_of_duck(duck(tables_dir), WALK_SQL.format(max_pages=max_pages, per_page=per_page))
+    assert_same_rows(got, want)
+    assert max(r[1] for r in got) <= max_pages
