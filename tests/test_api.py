@@ -28,7 +28,7 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
-def listing_server(url, headers):
+def listing_server(url, headers):  # made up for the test
     """Stand-in listing endpoint: account a1 has 25 activities, a2 has 10, a3 is unauthorized."""
     assert "token" not in url
     q = dict(p.split("=") for p in url.split("?", 1)[1].split("&"))

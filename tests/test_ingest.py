@@ -19,6 +19,7 @@ DETAILS = "account_id string, activity_id bigint, status int, fetched_at timesta
 
 
 def made_up_details(spark):
+    # Made up for the test: a good body, an API error, a cut-off body, an HTML page, no body.
     t = dt.datetime(2026, 1, 1)
     rows = [("a", 1, 200, t, '{"id":1,"name":"ok"}'),
             ("a", 2, 429, t, '{"message":"Rate Limit Exceeded","errors":[]}'),

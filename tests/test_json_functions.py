@@ -11,6 +11,7 @@ from pacekeeper.functions.json import (is_json_array, is_json_object, is_well_fo
                                        parse_variant, variant_double, variant_integer, variant_string)
 from pacekeeper.session import ensure_json_settings
 
+# Made up for the test: well-formed and deliberately broken JSON texts.
 BODIES = [
     '{"a":1}', ' {"a":1} ', '{"a":1}\n', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1}]', '{"a":1},0]',
     '{"a":1},0]x', "{'a':1}", '{"a":NaN}', '{"a":Infinity}', '{"a":01}', '{"a":"x\ty"}', '{"a":1,}',

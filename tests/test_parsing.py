@@ -24,6 +24,7 @@ def test_schema_shape():
 
 
 def test_parse_rules(spark):
+    # Made up for the test, including an API error object and cut-off documents.
     docs = [
         '{"resource_state":3,"id":9007199254740993,"athlete":{"id": 7, "x":[1.50, 2]},"distance":1000.0,'
         '"pr_count":2,"calories":1e3}',
