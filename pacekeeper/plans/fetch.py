@@ -119,7 +119,11 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
         more = (going_on.get.get("n") or 0) > 0
         round_no += 1
         rounds += 1
-    kept = _read_landed(spark, landing_dir).where(F.col("status").isNotNull()).select(*cols, LANDED_KIND)
+    landed = _read_landed(spark, landing_dir)
+    if landed is None:  # no account to walk
+        return spark.createDataFrame([], "account_id string, page int, per_page int, status int, "
+                                         "fetched_at timestamp, body string, body_kind string")
+    kept = landed.where(F.col("status").isNotNull()).select(*cols, LANDED_KIND)
     return _newest_per(kept, ["account_id", "page"], ["per_page", "status", "fetched_at", "body", LANDED_KIND])
 
 

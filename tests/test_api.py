@@ -166,3 +166,10 @@ def test_detail_requests_spread_a_heavy_account(spark):
     per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert 1 < len(per_task) <= 3
     assert sum(r["count"] for r in per_task) == 200
+
+
+def test_walk_with_no_accounts_is_empty(spark):
+    accounts = spark.createDataFrame([], "account_id string")
+    pages = walk_listing_pages(accounts, lambda r: fetch_listing_round(r, BASE, fresh_token, transport=listing_server),
+                               tempfile.mkdtemp(prefix="pacekeeper-landing-"), max_pages=None, per_page=10)
+    assert pages.count() == 0 and "body" in pages.columns
