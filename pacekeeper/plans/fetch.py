@@ -249,7 +249,11 @@ def fetch_details_in_rounds(requests: DataFrame, fetch_round: FetchRound, landin
             "account_id", "activity_id", "status", "fetched_at", "body")), landing_dir, round_no)
         pending = got.where((F.col("status") == 429) | F.col("status").between(500, 599)).select(
             "account_id", "activity_id")
-    return attempt_outcomes(_read_landed(requests.sparkSession, landing_dir))
+    landed = _read_landed(requests.sparkSession, landing_dir)
+    if landed is None:  # nothing was requested
+        landed = requests.sparkSession.createDataFrame(
+            [], "account_id string, activity_id bigint, status int, fetched_at timestamp, body string")
+    return attempt_outcomes(landed)
 
 
 def fetch_with_retries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,8 +55,9 @@ def stream_latest_activity_state(spark: SparkSession, tables_dir: str, state_dir
     run_until_caught_up(latest_activity_state(read_stream(spark, tables_dir, tables.ACTIVITY_DETAILS,
                                                                   max_files_per_trigger)),
                         checkpoint=f"{base}/checkpoint", foreach_batch=batch_appender(table))
-    return current_rows(read_log(spark, table), ["activity_id"],
-                        ["account_id", "fetched_at", "body", "n_fetches"])
+    log = read_log(spark, table, "activity_id bigint, account_id string, fetched_at timestamp, body string, "
+                                 "n_fetches bigint")
+    return current_rows(log, ["activity_id"], ["account_id", "fetched_at", "body", "n_fetches"])
 
 
 # --- response counts per hour ------------------------------------------------------
@@ -78,7 +79,8 @@ def stream_status_counts_hourly(spark: SparkSession, tables_dir: str, state_dir:
     stream = status_counts_hourly(read_stream(spark, tables_dir, tables.LISTING_PAGES, max_files_per_trigger),
                                   read_stream(spark, tables_dir, tables.ACTIVITY_DETAILS, max_files_per_trigger))
     run_until_caught_up(stream, checkpoint=f"{base}/checkpoint", foreach_batch=batch_appender(table))
-    return current_rows(read_log(spark, table), ["source", "hour", "status"], ["responses"])
+    log = read_log(spark, table, "source string, hour timestamp, status int, responses bigint")
+    return current_rows(log, ["source", "hour", "status"], ["responses"])
 
 
 # --- distinct responses ------------------------------------------------------------
@@ -96,7 +98,8 @@ def stream_dedupe_responses(spark: SparkSession, tables_dir: str, state_dir: str
     run_until_caught_up(dedupe_responses(read_stream(spark, tables_dir, tables.ACTIVITY_DETAILS,
                                                      max_files_per_trigger)),
                         checkpoint=f"{base}/checkpoint", output_mode="append", sink_path=f"{base}/out")
-    return spark.read.parquet(f"{base}/out").select(*DETAIL_COLUMNS)
+    schema = "account_id string, activity_id bigint, status int, fetched_at timestamp, body string"
+    return spark.read.schema(schema).parquet(f"{base}/out").select(*DETAIL_COLUMNS)
 
 
 # --- ids to fetch as listing pages arrive -----------------------------------------
@@ -134,6 +137,7 @@ def stream_listing_ids(spark: SparkSession, tables_dir: str, n: int = 10, state_
     run_until_caught_up(latest_listing_pages(read_stream(spark, tables_dir, tables.LISTING_PAGES,
                                                          max_files_per_trigger)),
                         checkpoint=f"{base}/checkpoint", foreach_batch=_page_ids_appender(table, n))
-    pages = current_rows(read_log(spark, table), ["account_id", "page"], ["ids"])
+    log = read_log(spark, table, "account_id string, page int, ids array<struct<pos:int,activity_id:bigint>>")
+    pages = current_rows(log, ["account_id", "page"], ["ids"])
     return (pages.select("account_id", "page", F.explode("ids").alias("x"))
             .select("account_id", "page", "x.pos", "x.activity_id"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +28,16 @@ def batch_appender(path: str):
     return append
 
 
-def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every batch appended under ``path`` (``schema`` without the batch id); empty
+    when no batch changed anything yet."""
+    full = f"{schema}, {BATCH_COLUMN} bigint"
+    try:
+        return spark.read.option("recursiveFileLookup", "true").schema(full).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], full)
+        raise
 
 
 def current_rows(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

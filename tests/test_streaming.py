@@ -58,3 +58,13 @@ def test_restart_resumes_from_checkpoint(spark):
     os.rename(os.path.join(moved, late), os.path.join(folder, late))
     got = rows_of_spark(jobs.stream_latest_activity_state(spark, folder, state_dir=state))
     assert_same_rows(got, rows_of_duck(duck(src), expected_sql("stream_latest_activity_state")))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_input_gives_empty_table(spark, name):
+    src = os.path.join(data_root(), "odd")
+    folder = tempfile.mkdtemp(prefix="pacekeeper-stream-empty-")
+    for table in ["listing_pages", "activity_details"]:
+        t = pq.read_table(os.path.join(src, f"{table}.parquet"))
+        pq.write_table(t.slice(0, 0), os.path.join(folder, f"{table}.parquet"))
+    assert getattr(jobs, name)(spark, folder).count() == 0
