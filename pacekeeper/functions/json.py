@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pacekeeper.session import ensure_json_settings
+
 _LEADING_WS = "^[ \\t\\n\\r]*"
 
 
@@ -74,7 +76,10 @@ def body_kind(df, body: str = "body") -> Column:
     """The body's JSON top level (``'object'``, ``'array'``, ``'scalar'``; null when
     not well-formed): the landed ``body_kind`` column when ``df`` has one, else
     computed from the text now."""
-    return F.col(LANDED_KIND) if LANDED_KIND in df.columns else json_top_level(body)
+    if LANDED_KIND in df.columns:
+        return F.col(LANDED_KIND)
+    ensure_json_settings(df.sparkSession)
+    return json_top_level(body)
 
 
 def usable_response(df, expected: str, status: str = "status", body: str = "body") -> Column:

@@ -36,6 +36,7 @@ def explode_listing_ids(pages: DataFrame, n: int | None = 10, body: str = "body"
     exact 64-bit integer (no pass through a double), null when it is missing or not
     an integer.  Repeated ids keep their rows; an empty array gives none.  ``n=None``
     takes every element."""
+    ensure_json_settings(pages.sparkSession)
     elements = variant_elements(parse_variant(F.col(body)))
     if n is not None:
         elements = F.slice(elements, 1, n)
