@@ -71,3 +71,13 @@ def test_preview_and_union(spark):
     old = spark.read.parquet(os.path.join(tables_dir, "activity_detail_bronze.parquet")).count()
     new = ingest.ingest_activities(spark, tables_dir).count()
     assert ingest.union_batches(spark, tables_dir).count() == old + new
+
+
+def test_strict_validation_fails_on_the_first_invalid_body(spark):
+    from pacekeeper.operators.validation import mark_valid_json
+    good = made_up_details(spark).where("activity_id = 1")
+    assert all(r.is_valid for r in mark_valid_json(good, strict=True).collect())
+    with pytest.raises(Exception, match="not a well-formed JSON object"):
+        mark_valid_json(made_up_details(spark), strict=True).collect()
+    marked = {r.activity_id: r.is_valid for r in mark_valid_json(made_up_details(spark)).collect()}
+    assert marked == {1: True, 2: True, 3: False, 4: False, 5: False}
