@@ -51,3 +51,18 @@ def test_scan_pages_deeper(spark, max_pages, per_page):
     want = rows_of_duck(duck(tables_dir), WALK_SQL.format(max_pages=max_pages, per_page=per_page))
     assert_same_rows(got, want)
     assert max(r[1] for r in got) <= max_pages
+
+
+def test_build_requests_with_more_pages(spark):
+    tables_dir = os.path.join(data_root(), "odd")
+    got = fetch.build_requests(spark, tables_dir, max_pages=3, per_page=30).collect()
+    lists = [r for r in got if r.kind == "list"]
+    details = [r for r in got if r.kind == "detail"]
+    n_accounts = duck(tables_dir).execute("SELECT count(*) FROM accounts").fetchone()[0]
+    assert len(lists) == 3 * n_accounts
+    assert {r.path for r in lists if r.page == 2} == {"/api/v3/athlete/activities?page=2&per_page=30&order_by=start_date"}
+    ids = {(r.account_id, r.activity_id) for r in fetch.extract_activity_ids(spark, tables_dir, 30).collect()
+           if r.activity_id is not None}
+    assert {(r.account_id, r.activity_id) for r in details} == ids and len(details) == len(ids)
+    assert all(r.path == f"/api/v3/activities/{r.activity_id}" and r.page is None for r in details)
+    assert not any("token" in r.path for r in got)
