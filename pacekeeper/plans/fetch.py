@@ -23,7 +23,8 @@ from pacekeeper.operators import listing as L
 from pacekeeper.operators.joins import join_with_small
 from pacekeeper.session import ensure_json_settings, new_scratch_path
 from pacekeeper.sources import tables
-from pacekeeper.sources.api import RetryPolicy, TokenProvider, refresh_tokens
+from pacekeeper.sources.api import (RetryPolicy, TokenProvider, Transport, fetch_detail_round, fetch_listing_round,
+                                    http_get, refresh_tokens)
 from pacekeeper.sources.recorded import RecordedListing
 
 FetchRound = Callable[[DataFrame], DataFrame]
@@ -266,3 +267,31 @@ def refresh_account_tokens(spark: SparkSession, tables_dir: str, tokens: TokenPr
     """Refresh every account's access token through ``tokens`` before a fetch run,
     skipping revoked grants; one outcome row per account, never a token."""
     return refresh_tokens(tables.accounts(spark, tables_dir), tokens)
+
+
+# --- live runs against the API ------------------------------------------------------
+
+def scan_live_pages(accounts: DataFrame, base_url: str, tokens: TokenProvider, landing_dir: str, *,
+                    max_pages: int | None = 1, per_page: int = 10, partitions: int | None = None,
+                    transport: Transport = http_get, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """List the accounts' activities from the live API: one page per account per
+    round, each round landed in ``landing_dir`` (rerun with the same folder to
+    resume).  ``partitions`` caps how many tasks call the API at once."""
+    def fetch_round(requests: DataFrame) -> DataFrame:
+        return fetch_listing_round(requests, base_url, tokens, transport=transport, policy=policy,
+                                   partitions=partitions)
+    return walk_listing_pages(accounts, fetch_round, landing_dir, max_pages=max_pages, per_page=per_page)
+
+
+def fetch_live_details(requests: DataFrame, base_url: str, tokens: TokenProvider, landing_dir: str, *,
+                       round_limit: int = 5, partitions: int | None = None, max_concurrent_per_account: int = 2,
+                       transport: Transport = http_get, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Fetch detail documents for ``(account_id, activity_id)`` requests from the live
+    API in retry rounds (one attempt per request per round, every attempt landed)
+    and return the outcome per request; the landed attempts are the documents."""
+    one_try = RetryPolicy(max_attempts=1, base_delay_s=policy.base_delay_s, max_delay_s=policy.max_delay_s)
+
+    def fetch_round(pending: DataFrame) -> DataFrame:
+        return fetch_detail_round(pending, base_url, tokens, transport=transport, policy=one_try,
+                                  partitions=partitions, max_concurrent_per_account=max_concurrent_per_account)
+    return fetch_details_in_rounds(requests, fetch_round, landing_dir, round_limit=round_limit, policy=policy)

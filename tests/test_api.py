@@ -173,3 +173,16 @@ def test_walk_with_no_accounts_is_empty(spark):
     pages = walk_listing_pages(accounts, lambda r: fetch_listing_round(r, BASE, fresh_token, transport=listing_server),
                                tempfile.mkdtemp(prefix="pacekeeper-landing-"), max_pages=None, per_page=10)
     assert pages.count() == 0 and "body" in pages.columns
+
+
+def test_live_helpers_compose_the_rounds(spark):
+    from pacekeeper.plans.fetch import fetch_live_details, scan_live_pages
+    accounts = spark.createDataFrame([("a1",), ("a2",)], "account_id string")
+    pages = scan_live_pages(accounts, BASE, fresh_token, tempfile.mkdtemp(prefix="pacekeeper-landing-"),
+                            max_pages=None, per_page=10, transport=listing_server).collect()
+    assert sorted((r.account_id, r.page) for r in pages) == [("a1", 1), ("a1", 2), ("a1", 3), ("a2", 1), ("a2", 2)]
+    reqs = spark.createDataFrame([("a1", 1), ("a1", 3)], "account_id string, activity_id bigint")
+    out = {r.activity_id: r for r in fetch_live_details(
+        reqs, BASE, fresh_token, tempfile.mkdtemp(prefix="pacekeeper-landing-"), transport=detail_server,
+        policy=RetryPolicy(base_delay_s=0)).collect()}
+    assert out[1].succeeded and not out[3].succeeded and out[3].final_status == 404
