@@ -118,25 +118,35 @@ class TokenExchange:
 
 
 class _TaskTokens:
-    """Access tokens of one task: each account is exchanged at most once per task."""
+    """Access tokens of one task: each account is exchanged at most once per task.
+    A failed exchange is remembered as ``None`` (the grant is not retried per call)."""
 
     def __init__(self, provider: TokenProvider):
         self._provider = provider
-        self._tokens: dict[str, str] = {}
+        self._tokens: dict[str, str | None] = {}
 
-    def get(self, account_id: str, renew: bool = False) -> str:
+    def get(self, account_id: str, renew: bool = False) -> str | None:
         if renew or account_id not in self._tokens:
-            self._tokens[account_id] = self._provider(account_id)
+            try:
+                self._tokens[account_id] = self._provider(account_id)
+            except Exception:  # a refused grant is an outcome of the account, not a task failure
+                self._tokens[account_id] = None
         return self._tokens[account_id]
 
 
 def _authorized_call(tokens: _TaskTokens, transport: Transport, policy: RetryPolicy,
-                     account_id: str, url: str, sleep) -> tuple[int, str, int]:
-    status, body, n = call_with_retries(
-        transport, url, {"Authorization": f"Bearer {tokens.get(account_id)}"}, policy, sleep)
+                     account_id: str, url: str, sleep) -> tuple[int, str | None, int]:
+    """Call with the account's token; an account without a token gets status 401 and
+    no body, with no call made (``attempts`` 0)."""
+    token = tokens.get(account_id)
+    if token is None:
+        return 401, None, 0
+    status, body, n = call_with_retries(transport, url, {"Authorization": f"Bearer {token}"}, policy, sleep)
     if status == 401:  # the token may have expired mid-run: renew once
-        status, body, m = call_with_retries(
-            transport, url, {"Authorization": f"Bearer {tokens.get(account_id, renew=True)}"}, policy, sleep)
+        token = tokens.get(account_id, renew=True)
+        if token is None:
+            return status, body, n
+        status, body, m = call_with_retries(transport, url, {"Authorization": f"Bearer {token}"}, policy, sleep)
         n += m
     return status, body, n
 

@@ -186,3 +186,17 @@ def test_live_helpers_compose_the_rounds(spark):
         reqs, BASE, fresh_token, tempfile.mkdtemp(prefix="pacekeeper-landing-"), transport=detail_server,
         policy=RetryPolicy(base_delay_s=0)).collect()}
     assert out[1].succeeded and not out[3].succeeded and out[3].final_status == 404
+
+
+def test_refused_grant_is_an_outcome_not_a_failure(spark):
+    def tokens(account_id):
+        if account_id == "gone":
+            raise PermissionError("revoked")
+        return fresh_token(account_id)
+
+    reqs = spark.createDataFrame([("a1", 1, 10), ("gone", 1, 10), ("gone", 2, 10)],
+                                 "account_id string, page int, per_page int")
+    out = sorted((r.account_id, r.page, r.status, r.body, r.attempts) for r in
+                 fetch_listing_round(reqs, BASE, tokens, transport=listing_server, sleep=lambda s: None).collect())
+    assert out[0][:3] == ("a1", 1, 200)
+    assert out[1:] == [("gone", 1, 401, None, 0), ("gone", 2, 401, None, 0)]
