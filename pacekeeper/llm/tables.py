@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pacekeeper.session import new_scratch_path
 
@@ -19,3 +20,8 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     path = new_scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_key(text: Column) -> Column:
+    """A key for all rows with the same text, whatever their ids."""
+    return F.md5(F.coalesce(text, F.lit("")))
