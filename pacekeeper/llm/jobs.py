@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.llm import mixing, quality, secret_scan, successors, toxicity, url_filter
+from pacekeeper.llm import (decontamination, line_dedup, mixing, ngram_join, personal_data, quality, secret_scan,
+                            successors, toxicity, url_filter)
 from pacekeeper.llm.tables import read
 
 URL_RULES = (
@@ -58,3 +59,23 @@ def judge_urls(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def select_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The documents that importance resampling keeps."""
     return quality.resample(read(spark, corpus_dir, "documents"), read(spark, corpus_dir, "labels"))
+
+
+def remove_boilerplate(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document without the lines that many sources share."""
+    return line_dedup.remove_common_lines(read(spark, corpus_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, also a re-parameterised one."""
+    return decontamination.find_leaks(read(spark, corpus_dir, "documents"), read(spark, corpus_dir, "benchmark"))
+
+
+def group_similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document with the smallest id among the texts it is linked to by similarity."""
+    return ngram_join.similar_documents(read(spark, corpus_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(read(spark, corpus_dir, "documents"))
