@@ -35,8 +35,8 @@ from pacekeeper.llm.words import shingles
 
 #: The order knows the counts of this many of the most frequent shingles; the rest counts as
 #: rare.  Any order gives the same links, a better one fewer comparisons.
-FREQUENT_SHINGLES = 1 << 18
-_LOCAL_COUNT = 3
+FREQUENT_SHINGLES = 1 << 19
+_LOCAL_COUNT = 2
 _COLUMN_ROWS = 10_000
 _BITS = 1 << 24
 

@@ -11,6 +11,8 @@ import xxhash
 SHINGLE_WORDS = 5
 _CACHED_WORDS = 200_000
 _MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+#: Odd factors for the places of a shingle, so that the order of its words counts.
+_PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 class _WordHashes(dict):
@@ -47,8 +49,11 @@ def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     hashes = hash_words(split_words(text))
     if not len(hashes):
         return hashes
-    count = max(1, len(hashes) - width + 1)
-    out = np.full(count, min(width, len(hashes)), np.uint64)
-    for offset in range(min(width, len(hashes))):
-        out = mix(out * np.uint64(_MIX[0]) + hashes[offset:offset + count])
-    return out
+    used = min(width, len(hashes))
+    count = len(hashes) - used + 1
+    out = np.full(count, used, np.uint64)
+    for offset in range(used):
+        out += hashes[offset:offset + count] * _PLACES[offset % len(_PLACES)]
+        if offset % len(_PLACES) == len(_PLACES) - 1:
+            out = mix(out)
+    return mix(out)
