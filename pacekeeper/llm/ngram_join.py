@@ -60,8 +60,15 @@ def frequent_shingles(documents: DataFrame, most: int = FREQUENT_SHINGLES) -> tu
             values, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0))
             yield pd.DataFrame({"shingle": values[n >= _LOCAL_COUNT].astype(np.int64), "n": n[n >= _LOCAL_COUNT]})
 
-    top = (documents.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(most).toPandas())
+    counts = settle(documents.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "counts")
+    # the least count whose shingles, with all more frequent ones, number at most ``most``
+    least, total = None, 0
+    for row in counts.groupBy("n").agg(F.count("*").alias("shingles")).orderBy(F.desc("n")).toLocalIterator():
+        total += row.shingles
+        if total > most:
+            break
+        least = row.n
+    top = counts.where(F.col("n") >= F.lit(least)).toPandas()
     values = top["shingle"].to_numpy(np.int64).astype(np.uint64)
     order = np.argsort(values)
     return values[order], top["n"].to_numpy(np.int64)[order]
