@@ -17,7 +17,8 @@ from pacekeeper.session import ensure_json_settings
 def usable_details(details: DataFrame) -> DataFrame:
     """Rows with HTTP 200 whose body is one well-formed JSON object."""
     ensure_json_settings(details.sparkSession)
-    return details.where(usable_response(details, "object"))
+    # the plain comparison reaches the Parquet reader
+    return details.where(F.col("status") == 200).where(usable_response(details, "object"))
 
 
 def descending_text_key(c: F.Column) -> F.Column:

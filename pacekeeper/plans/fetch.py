@@ -69,6 +69,11 @@ def _continues(max_pages: int | None) -> F.Column:
     return more
 
 
+def _passing_failure() -> F.Column:
+    """A throttled (429) or failed (5xx) response, which is worth asking again."""
+    return (F.col("status") == 429) | F.col("status").between(500, 599)
+
+
 def _next_pages(landed: DataFrame) -> DataFrame:
     """Requests for accounts whose last landed page says paging goes on."""
     return landed.where(F.col("continues")).select("account_id", (F.col("page") + 1).alias("page"), "per_page")
@@ -84,7 +89,8 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
     account also stops at a page with no response, which is not kept.  With
     ``per_page=None`` each account's page size is the one its page 1 answered
     with.  Rounds already in ``landing_dir`` are not fetched again: the walk
-    resumes after the last landed page of each account.  Each round lands its
+    resumes after the last landed page of each account, or with that page if it was
+    throttled or failed.  Each round lands its
     responses with the continue-or-stop decision, so the next round's requests
     come from a plain column filter over what was just written.
 
@@ -104,7 +110,9 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
         started = tail.select("account_id")
         resumed = (with_body_kind(tail.join(acc, "account_id", "left_semi"))
                    .withColumn("continues", _continues(max_pages)))
-        pending = _next_pages(resumed).unionByName(first.join(started, "account_id", "left_anti"))
+        again = resumed.where(_passing_failure()).select("account_id", "page", "per_page")
+        pending = (_next_pages(resumed.where(~_passing_failure())).unionByName(again)
+                   .unionByName(first.join(started, "account_id", "left_anti")))
         round_no = (landed.agg(F.max("round")).first()[0] or 0) + 1
     rounds = 0
     more = not pending.isEmpty()
@@ -239,16 +247,22 @@ def fetch_details_in_rounds(requests: DataFrame, fetch_round: FetchRound, landin
     Every attempt is landed.  After each round only throttled (429) and failed
     (5xx) requests are asked again, after a growing wait, up to ``round_limit``
     rounds; 401 and 404 are final.  ``fetch_round`` should make a single attempt
-    per request (the rounds are the retries)."""
+    per request (the rounds are the retries).  A rerun asks only for what has no final
+    response in ``landing_dir`` yet."""
     pending = requests.select("account_id", "activity_id").distinct()
-    for round_no in range(1, round_limit + 1):
+    earlier, landed = 0, _read_landed(requests.sparkSession, landing_dir)
+    if landed is not None:
+        earlier = landed.agg(F.max("round")).first()[0] or 0
+        final = landed.where(F.col("status").isNotNull() & ~_passing_failure()).select("account_id", "activity_id")
+        pending = pending.join(final, ["account_id", "activity_id"], "left_anti")
+    for round_no in range(earlier + 1, earlier + round_limit + 1):
         if pending.isEmpty():
             break
-        if round_no > 1:
-            sleep(policy.delay(round_no - 2))
+        if round_no > earlier + 1:
+            sleep(policy.delay(round_no - earlier - 2))
         got = _land(with_body_kind(fetch_round(pending).select(
             "account_id", "activity_id", "status", "fetched_at", "body")), landing_dir, round_no)
-        pending = got.where((F.col("status") == 429) | F.col("status").between(500, 599)).select(
+        pending = got.where(_passing_failure()).select(
             "account_id", "activity_id")
     landed = _read_landed(requests.sparkSession, landing_dir)
     if landed is None:  # nothing was requested

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacekeeper.functions.json import body_kind
+from pacekeeper.functions.json import body_kind, variant_integer, variant_string
 from pacekeeper.functions.keys import content_key
 from pacekeeper.functions.time import utc_date
 from pacekeeper.operators import details as D
@@ -26,27 +26,17 @@ def validate_json(spark: SparkSession, tables_dir: str, strict: bool = False) ->
     return mark_valid_json(det, "body", "is_valid", strict=strict).select(*DETAIL_KEYS, "is_valid")
 
 
-# Fields read straight from the body, without parsing the whole document.
-_FIELD_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("athlete", T.StructType([T.StructField("id", T.LongType())])),
-    T.StructField("start_date", T.StringType()),
-    T.StructField("message", T.StringType()),
-])
-
-
 def extract_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per detail response: the top-level ``id`` and ``athlete.id`` as exact 64-bit
-    integers, ``start_date`` and ``message`` as text.  One narrow ``from_json``
-    reads the four fields; integers never pass through a double, and a string such
-    as ``"3"`` in an integer field reads as null.  Bodies that are not well-formed
-    JSON give nulls."""
+    integers, ``start_date`` and ``message`` as text.  Of a repeated key the last value
+    counts; integers never pass through a double, and a string such as ``"3"`` in an
+    integer field reads as null.  Bodies that are not well-formed JSON give nulls."""
     ensure_json_settings(spark)
     det = tables.activity_details(spark, tables_dir)
-    f = F.when(body_kind(det).isNotNull(), F.from_json("body", _FIELD_SCHEMA))
-    return (det.select(*DETAIL_KEYS, f.alias("f"))
-            .select(*DETAIL_KEYS, F.col("f.id").alias("doc_id"), F.col("f.athlete.id").alias("athlete_id"),
-                    F.col("f.start_date").alias("start_date"), F.col("f.message").alias("message")))
+    v = F.col("v")
+    return (det.select(*DETAIL_KEYS, F.when(body_kind(det).isNotNull(), F.try_parse_json("body")).alias("v"))
+            .select(*DETAIL_KEYS, variant_integer(v, "$.id").alias("doc_id"), variant_integer(v, "$.athlete.id").alias("athlete_id"),
+                    variant_string(v, "$.start_date").alias("start_date"), variant_string(v, "$.message").alias("message")))
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,9 +173,10 @@ def approx_heavy_accounts(spark: SparkSession, tables_dir: str, support: float =
 def sample_documents_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                                 seed: int = 7) -> DataFrame:
     """A reproducible Bernoulli sample of usable detail responses: each row, copies
-    included, is kept independently with probability ``fraction``.  Spark's sampler
-    seeds each partition from ``seed``, so the same input read the same way gives
-    the same rows; nothing is counted or collected first."""
-    usable = D.usable_details(tables.activity_details(spark, tables_dir))
+    included, is kept independently with probability ``fraction``.  The choice hashes the
+    row's file and place in it, so it does not depend on how Spark splits the files."""
+    details = tables.activity_details(spark, tables_dir)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), 12) / F.lit(float(1 << 52))
+    usable = D.usable_details(details.where(draw < fraction))
     cols = ["account_id", "activity_id", "status", "fetched_at", "body"]
-    return usable.select(*cols).sample(withReplacement=False, fraction=fraction, seed=seed)
+    return usable.select(*cols)

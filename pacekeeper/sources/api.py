@@ -109,6 +109,8 @@ class TokenExchange:
         status, body = self.post(self.token_url, {
             "client_id": c["client_id"], "client_secret": c["client_secret"],
             "refresh_token": c["refresh_token"], "grant_type": "refresh_token"})
+        if status == 429 or status >= 500:
+            raise ConnectionError(f"token endpoint answered HTTP {status} for {account_id}")
         if status != 200:
             raise PermissionError(f"token exchange failed for {account_id}: HTTP {status}")
         token = json.loads(body).get("access_token")
@@ -119,42 +121,44 @@ class TokenExchange:
 
 class _TaskTokens:
     """Access tokens of one task: each account is exchanged at most once per task.
-    A failed exchange is remembered as ``None`` (the grant is not retried per call)."""
+    A failed exchange is remembered as the status its calls get: 401 for a refused grant,
+    which is final, and 503 for any other failure, which later rounds retry."""
 
     def __init__(self, provider: TokenProvider):
         self._provider = provider
-        self._tokens: dict[str, str | None] = {}
+        self._tokens: dict[str, str | int] = {}
 
-    def get(self, account_id: str, renew: bool = False) -> str | None:
-        if renew or account_id not in self._tokens:
+    def get(self, account_id: str) -> str | int:
+        if account_id not in self._tokens:
             try:
                 self._tokens[account_id] = self._provider(account_id)
-            except Exception:  # a refused grant is an outcome of the account, not a task failure
-                self._tokens[account_id] = None
+            except PermissionError:  # a refused grant is an outcome of the account, not a task failure
+                self._tokens[account_id] = 401
+            except Exception:
+                self._tokens[account_id] = 503
         return self._tokens[account_id]
 
 
 def _authorized_call(tokens: _TaskTokens, transport: Transport, policy: RetryPolicy,
                      account_id: str, url: str, sleep) -> tuple[int, str | None, int]:
-    """Call with the account's token; an account without a token gets status 401 and
-    no body, with no call made (``attempts`` 0)."""
+    """Call with the account's token; an account without a token gets the status of its
+    failed exchange and no body, with no call made (``attempts`` 0)."""
     token = tokens.get(account_id)
-    if token is None:
-        return 401, None, 0
-    status, body, n = call_with_retries(transport, url, {"Authorization": f"Bearer {token}"}, policy, sleep)
-    if status == 401:  # the token may have expired mid-run: renew once
-        token = tokens.get(account_id, renew=True)
-        if token is None:
-            return status, body, n
-        status, body, m = call_with_retries(transport, url, {"Authorization": f"Bearer {token}"}, policy, sleep)
-        n += m
-    return status, body, n
+    if isinstance(token, int):
+        return token, None, 0
+    return call_with_retries(transport, url, {"Authorization": f"Bearer {token}"}, policy, sleep)
 
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def _tasks(requests: DataFrame, partitions: int | None) -> int:
+    """How many tasks call the API.  A number given outright keeps adaptive execution
+    from merging the small request rows into one task."""
+    return partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fetch_listing_round(requests: DataFrame, base_url: str, tokens: TokenProvider, *,
                         transport: Transport = http_get, policy: RetryPolicy = RetryPolicy(),
                         partitions: int | None = None, sort_key: str = SORT_KEY,
@@ -166,7 +170,7 @@ def fetch_listing_round(requests: DataFrame, base_url: str, tokens: TokenProvide
     caps how many tasks call the API at once."""
     base = base_url.rstrip("/")
     reqs = requests.select("account_id", F.col("page").cast("int"), F.col("per_page").cast("int"))
-    reqs = reqs.repartition(partitions, "account_id") if partitions else reqs.repartition("account_id")
+    reqs = reqs.repartition(_tasks(reqs, partitions), "account_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_tokens = _TaskTokens(tokens)
@@ -194,8 +198,7 @@ def fetch_detail_round(requests: DataFrame, base_url: str, tokens: TokenProvider
     base = base_url.rstrip("/")
     bucket = F.pmod(F.xxhash64("activity_id"), F.lit(max_concurrent_per_account))
     reqs = requests.select("account_id", F.col("activity_id").cast("bigint"))
-    reqs = (reqs.repartition(partitions, "account_id", bucket) if partitions
-            else reqs.repartition("account_id", bucket))
+    reqs = reqs.repartition(_tasks(reqs, partitions), "account_id", bucket)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_tokens = _TaskTokens(tokens)

@@ -22,14 +22,13 @@ DETAIL_COLUMNS = ["account_id", "activity_id", "status", "fetched_at", "body"]
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The files ``<folder>/<table>*.parquet`` (the recorded table and any later files
-    of that name) as a stream, with the schema fixed from the files present now."""
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """``<folder>/<table>*.parquet`` as a stream: single files, folders of part files, and
+    any later ones of that name.  The schema is fixed from the files present now."""
+    path = f"{folder.rstrip('/')}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 # --- newest usable version per activity -------------------------------------------

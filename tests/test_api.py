@@ -97,20 +97,25 @@ def test_max_pages_bounds_the_walk(spark):
     assert sorted(r.page for r in pages) == [1, 2]
 
 
-def detail_server(url, headers):
-    """Stand-in detail endpoint: id 1 is fine, 2 is throttled twice, 3 is missing, 4 always fails."""
-    aid = int(url.rsplit("/", 1)[1])
-    key = os.path.join(COUNTS, str(aid))
-    n = int(open(key).read()) + 1 if os.path.exists(key) else 1
-    with open(key, "w") as f:
-        f.write(str(n))
-    if aid == 1 or (aid == 2 and n > 2):
-        return 200, json.dumps({"id": aid, "name": "made-up activity"})
-    if aid == 2:
-        return 429, '{"message":"Rate Limit Exceeded"}'
-    if aid == 3:
-        return 404, '{"message":"Record Not Found"}'
-    return 502, "<html>bad gateway</html>"
+def detail_server(counts):
+    """Stand-in detail endpoint: id 1 is fine, 2 is throttled twice, 3 is missing, 4 always fails.
+
+    Calls are counted in files below ``counts``, which all Python workers share."""
+    def serve(url, headers):
+        aid = int(url.rsplit("/", 1)[1])
+        key = os.path.join(counts, str(aid))
+        n = int(open(key).read()) + 1 if os.path.exists(key) else 1
+        with open(key, "w") as f:
+            f.write(str(n))
+        if aid == 1 or (aid == 2 and n > 2):
+            return 200, json.dumps({"id": aid, "name": "made-up activity"})
+        if aid == 2:
+            return 429, '{"message":"Rate Limit Exceeded"}'
+        if aid == 3:
+            return 404, '{"message":"Record Not Found"}'
+        return 502, "<html>bad gateway</html>"
+
+    return serve
 
 
 COUNTS = tempfile.mkdtemp(prefix="pacekeeper-calls-")
@@ -121,7 +126,7 @@ def test_detail_rounds_retry_only_retryable(spark):
     one_try = RetryPolicy(max_attempts=1)
 
     def fetch(r):
-        return fetch_detail_round(r, BASE, fresh_token, transport=detail_server, policy=one_try,
+        return fetch_detail_round(r, BASE, fresh_token, transport=detail_server(COUNTS), policy=one_try,
                                   max_concurrent_per_account=2)
 
     out = {r.activity_id: r for r in fetch_details_in_rounds(
@@ -183,7 +188,7 @@ def test_live_helpers_compose_the_rounds(spark):
     assert sorted((r.account_id, r.page) for r in pages) == [("a1", 1), ("a1", 2), ("a1", 3), ("a2", 1), ("a2", 2)]
     reqs = spark.createDataFrame([("a1", 1), ("a1", 3)], "account_id string, activity_id bigint")
     out = {r.activity_id: r for r in fetch_live_details(
-        reqs, BASE, fresh_token, tempfile.mkdtemp(prefix="pacekeeper-landing-"), transport=detail_server,
+        reqs, BASE, fresh_token, tempfile.mkdtemp(prefix="pacekeeper-landing-"), transport=detail_server(COUNTS),
         policy=RetryPolicy(base_delay_s=0)).collect()}
     assert out[1].succeeded and not out[3].succeeded and out[3].final_status == 404
 
@@ -200,3 +205,37 @@ def test_refused_grant_is_an_outcome_not_a_failure(spark):
                  fetch_listing_round(reqs, BASE, tokens, transport=listing_server, sleep=lambda s: None).collect())
     assert out[0][:3] == ("a1", 1, 200)
     assert out[1:] == [("gone", 1, 401, None, 0), ("gone", 2, 401, None, 0)]
+
+
+def test_token_outage_can_be_retried_and_401_is_final(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def tokens(account_id):
+        if account_id == "down":
+            raise ConnectionError("token endpoint is down")
+        return "stale"
+
+    def refuse(url, headers):
+        calls.add(1)
+        return 401, None
+
+    reqs = spark.createDataFrame([("a1", 1, 10), ("down", 1, 10)], "account_id string, page int, per_page int")
+    fetched = fetch_listing_round(reqs, BASE, tokens, transport=refuse, sleep=lambda s: None)
+    assert sorted((r.account_id, r.status, r.attempts) for r in fetched.collect()) == [("a1", 401, 1), ("down", 503, 0)]
+    assert calls.value == 1
+
+
+def test_requests_run_in_several_tasks(spark):
+    reqs = spark.range(400).selectExpr("concat('a', id % 50) account_id", "id activity_id")
+    out = fetch_detail_round(reqs, BASE, lambda a: "t", transport=lambda url, headers: (404, None), sleep=lambda s: None)
+    assert out.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_rerun_asks_only_for_unfinished_documents(spark):
+    reqs = spark.createDataFrame([("a1", i) for i in (1, 3, 4)], "account_id string, activity_id bigint")
+    landing, counts = (tempfile.mkdtemp(prefix="pacekeeper-rerun-") for _ in range(2))
+    for _ in range(2):
+        fetch_details_in_rounds(
+            reqs, lambda r: fetch_detail_round(r, BASE, fresh_token, transport=detail_server(counts), policy=RetryPolicy(max_attempts=1)),
+            landing, round_limit=1, sleep=lambda s: None).collect()
+    assert {i: int(open(os.path.join(counts, str(i))).read()) for i in (1, 3, 4)} == {1: 1, 3: 1, 4: 2}

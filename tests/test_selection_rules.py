@@ -47,3 +47,27 @@ def test_listing_selections(spark):
     answers = sorted(tuple(r)[:4] for r in recorded(spark.createDataFrame(
         [("a", 1, 10), ("a", 2, 10), ("a", 9, 10)], "account_id string, page int, per_page int")).collect())
     assert answers == [("a", 1, 10, 200), ("a", 2, 10, 200), ("a", 9, 10, None)]
+
+
+def test_review_sample_ignores_file_splits(spark, sf001):
+    from pacekeeper.plans.quality import sample_documents_for_review
+
+    def sample(split_bytes):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            return sorted((r.activity_id, r.fetched_at) for r in sample_documents_for_review(spark, sf001, fraction=0.2).collect())
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+    assert sample("128m") == sample("64k") != []
+
+
+def test_last_of_a_repeated_key_counts(spark, tmp_path):
+    from pacekeeper.plans.quality import extract_json_fields
+    # Documents made up for the test.
+    bodies = ['{"id":5,"id":"3","message":"a","message":"b"}', '{"id":9,"athlete":{"id":7},"athlete":3}']
+    (spark.createDataFrame([("a", n, 200, b) for n, b in enumerate(bodies)], "account_id string, activity_id long, status int, body string")
+     .selectExpr("*", "timestamp'2025-12-01 00:00:00' fetched_at").write.parquet(f"{tmp_path}/activity_details.parquet"))
+    got = {r.activity_id: (r.doc_id, r.athlete_id, r.message) for r in extract_json_fields(spark, str(tmp_path)).collect()}
+    assert got == {0: (None, None, "b"), 1: (9, None, None)}

@@ -68,3 +68,20 @@ def test_empty_input_gives_empty_table(spark, name):
         t = pq.read_table(os.path.join(src, f"{table}.parquet"))
         pq.write_table(t.slice(0, 0), os.path.join(folder, f"{table}.parquet"))
     assert getattr(jobs, name)(spark, folder).count() == 0
+
+
+def test_streams_read_part_files_and_named_files(spark, sf001, tmp_path):
+    from pacekeeper.sources.tables import read_table
+    from pacekeeper.streaming.jobs import stream_status_counts_hourly
+
+    details, listings = (read_table(spark, sf001, t) for t in ("activity_details", "listing_pages"))
+    for layout in ("parts", "named"):
+        for name, table in (("activity_details", details), ("listing_pages", listings)):
+            if layout == "parts":
+                table.repartition(3).write.parquet(f"{tmp_path}/parts/{name}.parquet")
+            else:
+                for n, part in enumerate(table.randomSplit([0.5, 0.5], 1)):
+                    part.write.parquet(f"{tmp_path}/named/{name}-{n}.parquet")
+    counts = [sorted(map(str, stream_status_counts_hourly(spark, folder).collect()))
+              for folder in (sf001, f"{tmp_path}/parts", f"{tmp_path}/named")]
+    assert counts[0] == counts[1] == counts[2] != []
