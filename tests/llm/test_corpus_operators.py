@@ -130,7 +130,7 @@ def test_contexts_reveal_unseen_identifiers(spark):
 def test_secrets_by_pattern_and_by_model(spark):
     # Invented credentials.
     digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
-    rows = [(i, f"{prose(i, 12)} token = \"{digest(i)}\" {prose(i + 50, 8)} +1 555 0100{i} 49810215253{i:05d}", "a") for i in range(60)]
+    rows = [(i, f"{prose(i, 12)} token = \"{digest(i)[:24 + i % 17]}\" {prose(i + 50, 8)} +1 555 0100{i} 49810215253{i:05d}", "a") for i in range(60)]
     rows.append((99, f"{prose(7, 9)} auth: \"k9_{digest(3)[:12].upper()}x{digest(4)[:9]}\" {prose(8, 9)}", "a"))
     documents = table(spark, rows)
     got = {r.doc_id: r for r in secret_scan.scan(documents, secret_scan.fit(documents)).collect()}
