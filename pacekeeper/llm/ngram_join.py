@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from pacekeeper.llm.components import connected_components
 from pacekeeper.llm.tables import settle
-from pacekeeper.llm.words import shingles
+from pacekeeper.llm.words import shingle_set
 
 #: The order knows the counts of this many of the most frequent shingles; the rest counts as
 #: rare.  Any order gives the same links, a better one fewer comparisons.
@@ -41,10 +41,6 @@ _COLUMN_ROWS = 10_000
 _BITS = 1 << 24
 
 
-def _set_of(text: str | None) -> np.ndarray:
-    return np.unique(shingles(text))
-
-
 def _name(found: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))
 
@@ -56,7 +52,7 @@ def frequent_shingles(documents: DataFrame, most: int = FREQUENT_SHINGLES) -> tu
     counts are lower bounds; the driver gets at most ``most`` of them."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_set_of(t) for t in batch["text"]]
+            found = [shingle_set(t) for t in batch["text"]]
             values, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0))
             yield pd.DataFrame({"shingle": values[n >= _LOCAL_COUNT].astype(np.int64), "n": n[n >= _LOCAL_COUNT]})
 
@@ -85,7 +81,7 @@ def _prefixes(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) ->
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                found = _set_of(text)
+                found = shingle_set(text)
                 n = np.zeros(len(found), np.int64)
                 if len(known) and len(found):
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
@@ -130,7 +126,7 @@ def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = {}
             for text in batch["text"]:
-                found = _set_of(text)
+                found = shingle_set(text)
                 if len(found):
                     name = _name(found)
                     bit = name % _BITS

@@ -14,7 +14,7 @@ import corpus_pipeline
 from pacekeeper.llm import (decontamination, line_dedup, mixing, ngram_join, personal_data, quality, secret_scan, successors,
                             toxicity, url_filter)
 from pacekeeper.llm.fingerprints import fingerprint, likeness
-from pacekeeper.llm.words import shingles
+from pacekeeper.llm.words import shingle_set, shingles, word_hashes
 from tests.llm.conftest import ODD, prose, table
 
 
@@ -23,6 +23,16 @@ def weighted_jaccard(a: str, b: str) -> float:
     return sum((x & y).values()) / sum((x | y).values())
 
 
+def test_word_hashes_tell_words_apart():
+    """Equal words have equal hashes wherever they stand, also across pieces of a long text."""
+    texts = [None, "", " \n\t", "One one ONE oNe2", "a\u00a0b \u00c9t\u00e9 \u00e9t\u00e9\x0bend ", "y" * 200_000 + " b", prose(5, 40_000), prose(6, 3_000).replace(" ", " \r\n")]
+    words = [w for t in texts for w in (t or "").encode().lower().split()]
+    hashes = [h for t in texts for h in word_hashes(t).tolist()]
+    assert len(words) == len(hashes)
+    assert len({*words}) == len({*hashes}) == len({*zip(words, hashes)})
+    assert shingle_set("a b c d e a b c d e").tolist() == sorted({*shingles("a b c d e a b c d e").tolist()})
+
+
 def test_fingerprints_estimate_weighted_jaccard():
     errors = []
     for seed in range(12):
