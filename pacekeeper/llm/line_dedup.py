@@ -43,9 +43,10 @@ def remove_common_lines(documents: DataFrame, min_sites: int = MIN_SITES, most_r
 
     Every row stays.  Null and empty texts, and texts without shared lines, are unchanged."""
     common = common_lines(documents, min_sites)
-    # Copies of a text lose the same lines, so positions are gathered once per text.
-    found = (documents.select(text_key(F.col("text")).alias("key"), F.posexplode(_line_hashes(F.col("text"))).alias("at", "line"))
-             .join(common, "line", "left_semi").groupBy("key").agg(F.collect_set("at").alias("_drop")))
+    # Copies of a text lose the same lines, so positions are gathered once per text.  They are
+    # written first: a join of plain inputs can be split where one text has very many copies.
+    found = settle(documents.select(text_key(F.col("text")).alias("key"), F.posexplode(_line_hashes(F.col("text"))).alias("at", "line"))
+                   .join(common, "line", "left_semi").groupBy("key").agg(F.collect_set("at").alias("_drop")), "positions")
     lines = F.split("_row.text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop"))
     rows = (documents.select(F.struct("*").alias("_row"), text_key(F.col("text")).alias("key")).join(found, "key", "left")
