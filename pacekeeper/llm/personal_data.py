@@ -109,8 +109,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     found = settle(documents.select("doc_id", text_key(text).alias("key"), pattern_spans(text).alias("base"), _possible(text).alias("possible")), "spans")
     covered = F.exists("base", lambda s: (s["start"] < F.col("p.end")) & (s["end"] > F.col("p.start")))
     possible = found.select("key", "base", F.explode("possible").alias("p")).select("key", "p.*", covered.alias("seed"))
-    extra = (possible.where(~F.col("seed")).join(confident_leads(possible.select("lead", "instance", "seed")), "lead", "left_semi")
-             .groupBy("key").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("context")).alias("kind"), "end")).alias("extra")))
+    # written first, so that the join can be split where one text has very many copies
+    extra = settle(possible.where(~F.col("seed")).join(confident_leads(possible.select("lead", "instance", "seed")), "lead", "left_semi")
+                   .groupBy("key").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("context")).alias("kind"), "end")).alias("extra")), "context-spans")
     count = lambda n: F.size(F.filter("spans", lambda s: s["kind"] == n)).cast("long")
     return (found.select("doc_id", "key", "base").join(extra, "key", "left")
             .withColumn("spans", F.array_sort(F.concat("base", F.coalesce("extra", F.array().cast(_SPAN)))))
