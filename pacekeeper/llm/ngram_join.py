@@ -169,7 +169,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     rows = (prefixes.select("doc_id", "name", F.col("size").cast("long").alias("n_shingles"))
             .join(components.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name")))
     rows = settle(rows.select("doc_id", "n_shingles", "component"), "grouped")
-    smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
+    # written first, so that the join can be split where one component is very large
+    smallest = settle(rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first")), "smallest")
     return rows.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
