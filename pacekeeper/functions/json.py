@@ -3,26 +3,26 @@
 Strictness matters: a response that is not well-formed JSON must be refused,
 not half-parsed.  ``try_parse_json`` is strict about the grammar (quotes,
 literals, numbers, escapes, control characters) but stops reading after the
-first complete value.  Trailing text is caught by parsing the body twice inside
-an array wrapper:
+first complete value.  Trailing text is caught by one parse of the body inside an
+array, followed by a mark that no body can know:
 
-* ``[`` body ``]`` must hold exactly one element: trailing text other than ``]``
-  makes it fail, and ``,...`` gives more elements;
-* ``[`` body ``,0]`` must hold a second element: trailing ``]...`` would close
-  the array after the body.
+    [ body ,"<mark>"]
 
-Only a body that is one complete JSON value with nothing but RFC 8259
-whitespace around it passes both.  (Text that is not JSON at all fails the
-second parse, whose tail can only form a second element after a complete body.)
+The second element is the mark only if the body is one complete JSON value: text
+after it either breaks the array, ends it early or puts another element there.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pacekeeper.session import ensure_json_settings
 
+#: Ends every checked body; new in each process, so that no response can hold it.
+_MARK = uuid.uuid4().hex
 _LEADING_WS = "^[ \\t\\n\\r]*"
 
 
@@ -33,17 +33,11 @@ def _col(c: str | Column) -> Column:
 def is_well_formed_json(body: str | Column) -> Column:
     """True when ``body`` is one complete RFC 8259 JSON text; false otherwise, never null.
 
-    ``[body,0]`` can only have a second element when ``[body]`` parses too, so the
-    check is "no second element in ``[body]``, a second element in ``[body,0]``":
-    each parse is referenced once, and a filter on it (where Spark shares no
-    common subexpressions) still parses each body only twice.  Needs
+    The parse is referenced once, so a filter on it (where Spark shares no common
+    subexpressions) reads each body once.  Needs
     ``pacekeeper.session.ensure_json_settings`` so repeated keys are accepted."""
-    b = _col(body)
-    single = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
-    paired = F.try_parse_json(F.concat(F.lit("["), b, F.lit(",0]")))
-    ok = (F.try_variant_get(single, "$[1]", "variant").isNull()
-          & F.try_variant_get(paired, "$[1]", "variant").isNotNull())
-    return F.coalesce(ok, F.lit(False))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{_MARK}"]')))
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == _MARK, F.lit(False))
 
 
 def json_top_level(body: str | Column) -> Column:

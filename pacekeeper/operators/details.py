@@ -61,8 +61,9 @@ def lookup_details(ids: DataFrame, details: DataFrame) -> DataFrame:
 
     ``ids`` has ``account_id, page, pos, activity_id``; the result adds ``status``
     and ``body`` (both null when the id was never fetched).  The responses are
-    reduced to one row per request before the join, so the join is one-to-one
-    per listed row and a hot account cannot fan out."""
-    latest = latest_response_per_request(details).select("account_id", "activity_id", "status", "body")
+    narrowed to the listed ids and reduced to one row per request before the join, so
+    the join is one-to-one per listed row and a hot account cannot fan out."""
+    listed = ids.select("account_id", "activity_id").distinct()
+    latest = latest_response_per_request(details.join(listed, ["account_id", "activity_id"], "left_semi")).select("account_id", "activity_id", "status", "body")
     return (ids.join(latest, ["account_id", "activity_id"], "left")
             .select("account_id", "page", "pos", "activity_id", "status", "body"))

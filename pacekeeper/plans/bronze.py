@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from pacekeeper.functions.keys import content_key
 from pacekeeper.functions.time import parse_utc_instant, utc_iso_week_monday
 from pacekeeper.operators import details as D
-from pacekeeper.operators.joins import join_with_small
 from pacekeeper.operators.parsing import parse_document
 from pacekeeper.schema import ACTIVITY_SCHEMA, COLUMN_NAMES, PAYLOAD_COLUMNS, TABLE_NAME, mysql_column_types
 from pacekeeper.sources import tables
@@ -156,7 +155,7 @@ def late_uploaded_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = (_parsed_latest_details(spark, tables_dir)
             .select("activity_id", athlete_id_of(F.col("doc.athlete")).alias("athlete_id"),
                     F.col("doc.id").alias("id"), F.col("doc.start_date").alias("start_date")))
-    return (join_with_small(docs, marks, "athlete_id")
+    return (docs.join(marks, "athlete_id")
             .where(F.col("start_date").isNotNull() & (F.col("start_date") < F.col("mark")))
             .join(loaded_ids, "id", "left_anti")
             .select("athlete_id", "activity_id", "start_date", "mark"))
@@ -166,7 +165,9 @@ def bronze_refetch_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per already loaded activity that was fetched again: each payload column whose
     newest loaded value differs from the newest fetched one (null differs from a
     value), both as text."""
-    old = newest_row_per_id(tables.bronze(spark, tables_dir), COLUMN_NAMES)
+    refetched = (D.usable_details(tables.activity_details(spark, tables_dir))
+                 .select(parse_document("body").getField("id").alias("id")).distinct())
+    old = newest_row_per_id(tables.bronze(spark, tables_dir).join(refetched, "id", "left_semi"), COLUMN_NAMES)
     new = (_parsed_latest_details(spark, tables_dir)
            .select(F.col("doc.id").alias("id"), "doc").where(F.col("id").isNotNull()))
     pairs = old.join(new, "id")

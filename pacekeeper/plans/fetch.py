@@ -20,7 +20,6 @@ from pacekeeper.functions.json import LANDED_KIND, usable_response, with_body_ki
 from pacekeeper.functions.requests import detail_path, listing_path
 from pacekeeper.operators import details as D
 from pacekeeper.operators import listing as L
-from pacekeeper.operators.joins import join_with_small
 from pacekeeper.session import ensure_json_settings, new_scratch_path
 from pacekeeper.sources import tables
 from pacekeeper.sources.api import (RetryPolicy, TokenProvider, Transport, fetch_detail_round, fetch_listing_round,
@@ -139,7 +138,7 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
 def scan_activity_pages(spark: SparkSession, tables_dir: str, max_pages: int = 1, per_page: int = 10) -> DataFrame:
     """Each account's raw listing responses, page by page up to ``max_pages``, replayed
     from the recorded listing responses through the same rounds a live scan runs."""
-    recorded = RecordedListing(tables.listing_pages(spark, tables_dir))
+    recorded = RecordedListing(tables.listing_pages(spark, tables_dir).where(F.col("page") <= max_pages))
     pages = walk_listing_pages(tables.accounts(spark, tables_dir), recorded,
                                new_scratch_path(spark, "listing-landing"),
                                max_pages=max_pages, per_page=per_page)
@@ -212,7 +211,7 @@ def refetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail requests for the missing ids of accounts whose token is still active."""
     active = tables.accounts(spark, tables_dir).where(F.col("token_state") == "active").select("account_id")
     missing = missing_detail_ids(spark, tables_dir)
-    return (join_with_small(missing, active, "account_id", "left_semi")
+    return (missing.join(active, "account_id", "left_semi")
             .select("account_id", "activity_id", detail_path(F.col("activity_id")).alias("path")))
 
 
@@ -223,15 +222,11 @@ def attempt_outcomes(attempts: DataFrame) -> DataFrame:
 
     ``attempts`` counts distinct ``(status, fetched_at, body)``; the final status is
     the newest attempt's (ties: larger status); ``succeeded`` and ``first_ok_at``
-    look at usable attempts.  Copies collapse first, so each distinct attempt is
-    checked for JSON once."""
+    look at usable attempts.  Bodies are checked and hashed where they are read, so
+    the shuffle carries no documents."""
     ensure_json_settings(attempts.sparkSession)
-    keys = ["account_id", "activity_id", "status", "fetched_at", "body"]
-    if LANDED_KIND in attempts.columns:
-        keys.append(LANDED_KIND)
-    collapsed = attempts.groupBy(*keys).count()
-    distinct = collapsed.select("account_id", "activity_id", "status", "fetched_at",
-                                usable_response(collapsed, "object").alias("usable"))
+    distinct = attempts.select("account_id", "activity_id", "status", "fetched_at", F.sha2("body", 256).alias("body_key"),
+                               usable_response(attempts, "object").alias("usable")).distinct()
     return (distinct.groupBy("account_id", "activity_id")
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.max(F.struct("fetched_at", "status")).getField("status").alias("final_status"),

@@ -81,15 +81,16 @@ def incremental_batch(spark: SparkSession, tables_dir: str, load_ts=None) -> Dat
     differ from the newest loaded row of that id.  Loading this instead of every
     response keeps reruns from piling up copies.
 
-    Both sides are reduced to one row per id, and the table side to a 32-byte
-    content key, before the join; the new side keeps its documents."""
+    Both sides are reduced to one row per id before the join.  The table side is
+    shuffled as a content key with its load time and name; the new side keeps its documents."""
     ts = load_ts if load_ts is not None else datetime.now(timezone.utc)
     latest = latest_detail_per_activity(tables.activity_details(spark, tables_dir))
     new = documents_to_activities(latest.select(F.col("body").alias("value")), "value", ts)
     new = new.where(F.col("id").isNotNull()).withColumn(
         "new_key", content_key(*[F.col(f"`{c}`") for c in PAYLOAD_COLUMNS]))
-    old = (newest_row_per_id(tables.bronze(spark, tables_dir), COLUMN_NAMES)
-           .select("id", content_key(*[F.col(f"`{c}`") for c in PAYLOAD_COLUMNS]).alias("old_key")))
+    loaded = tables.bronze(spark, tables_dir).select(
+        "id", "upload_ts", "name", content_key(*[F.col(f"`{c}`") for c in PAYLOAD_COLUMNS]).alias("old_key"))
+    old = newest_row_per_id(loaded, ["id", "upload_ts", "name", "old_key"]).select("id", "old_key")
     changed = new.join(old, "id", "left").where(F.col("old_key").isNull() | (F.col("old_key") != F.col("new_key")))
     return changed.select(*[F.col(f"`{c}`") for c in COLUMN_NAMES])
 

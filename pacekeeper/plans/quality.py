@@ -83,11 +83,13 @@ def account_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail responses landed more than once with identical content (null equals
-    null), with the number of copies.  Copies collapse map-side before the shuffle."""
+    null), with the number of copies.  Copies are counted by a content key; only
+    repeated responses are shuffled with their bodies."""
     det = tables.activity_details(spark, tables_dir)
     cols = ["account_id", "activity_id", "status", "fetched_at", "body"]
-    return (det.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2))
+    keyed = det.select(*cols, content_key(*cols).alias("_key"))
+    repeated = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return keyed.join(repeated, "_key").dropDuplicates(["_key"]).select(*cols, "copies")
 
 
 def edited_activities(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekeeper.schema import ACTIVITY_SCHEMA, TABLE_NAME, empty_activity_table
+from pacekeeper.schema import TABLE_NAME, mysql_create_table
 
 
 def connection_properties(user: str, password: str, driver: str | None = None, **extra: str) -> dict[str, str]:
@@ -20,19 +20,31 @@ def connection_properties(user: str, password: str, driver: str | None = None, *
     return props
 
 
-def ensure_table(spark: SparkSession, url: str, properties: dict[str, str], table: str = TABLE_NAME,
-                 schema=ACTIVITY_SCHEMA) -> None:
-    """Create ``table`` with the activity columns when it does not exist; an existing
-    table is left as it is (``mode='ignore'`` writes nothing then).  Spark's dialect
-    picks the column types; ``pacekeeper.schema.mysql_create_table`` gives the
-    statement with the exact MySQL types for a DBA to run instead."""
-    empty_activity_table(spark, schema).write.jdbc(url, table, mode="ignore", properties=properties)
+def run_statement(connection, sql: str) -> None:
+    """Execute one statement on an open ``java.sql.Connection`` and close the connection."""
+    try:
+        connection.createStatement().execute(sql)
+    finally:
+        connection.close()
+
+
+def ensure_table(spark: SparkSession, url: str, properties: dict[str, str], table: str = TABLE_NAME) -> None:
+    """Create the MySQL ``table`` with the declared column types when it does not exist;
+    an existing table is left as it is."""
+    jvm = spark._jvm
+    settings = jvm.java.util.Properties()
+    for key, value in properties.items():
+        settings.setProperty(key, value)
+    run_statement(jvm.java.sql.DriverManager.getConnection(url, settings), mysql_create_table(table))
 
 
 def append_jdbc(df: DataFrame, url: str, properties: dict[str, str], table: str = TABLE_NAME, *,
                 batch_size: int = 1000, num_partitions: int = 8) -> None:
-    """Append every row of ``df`` to ``table`` (``jdbc:mysql://host:port/db`` or any JDBC URL)."""
-    (df.write.mode("append")
+    """Append every row of ``df`` to ``table`` (``jdbc:mysql://host:port/db`` or any JDBC URL).
+
+    The shuffle before the write keeps the parse as parallel as its input; only the
+    inserts run in ``num_partitions`` tasks."""
+    (df.repartition(num_partitions).write.mode("append")
      .option("batchsize", str(batch_size))
      .option("numPartitions", str(num_partitions))
      .jdbc(url, table, properties=properties))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeeper.functions.json import usable_response
+from pacekeeper.functions.keys import content_key
 from pacekeeper.functions.time import utc_hour
-from pacekeeper.operators.details import newest_usable
+from pacekeeper.operators.details import newest_usable, usable_details
 from pacekeeper.operators.listing import explode_listing_ids
 from pacekeeper.session import ensure_json_settings, new_scratch_path
 from pacekeeper.sources import tables
@@ -36,8 +37,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
 def latest_activity_state(details: DataFrame) -> DataFrame:
     """Per activity, the newest usable response so far and the usable-fetch count.
     A late-arriving older response never wins: the max is over ``fetched_at``."""
-    ensure_json_settings(details.sparkSession)
-    return (details.where(usable_response(details, "object"))
+    return (usable_details(details)
             .groupBy("activity_id")
             .agg(newest_usable().alias("best"), F.count(F.lit(1)).alias("n_fetches"))
             .select("activity_id", "best.account_id", "best.fetched_at", "best.body", "n_fetches"))
@@ -85,8 +85,10 @@ def stream_status_counts_hourly(spark: SparkSession, tables_dir: str, state_dir:
 # --- distinct responses ------------------------------------------------------------
 
 def dedupe_responses(details: DataFrame) -> DataFrame:
-    """Each distinct detail response once (all five columns, null equals null)."""
-    return details.select(*DETAIL_COLUMNS).dropDuplicates(DETAIL_COLUMNS)
+    """Each distinct detail response once (all five columns, null equals null).
+    The state keeps a SHA-256 per response, not its body."""
+    keyed = details.select(*DETAIL_COLUMNS, content_key(*DETAIL_COLUMNS).alias("_key"))
+    return keyed.dropDuplicates(["_key"]).drop("_key")
 
 
 def stream_dedupe_responses(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -106,7 +108,7 @@ def stream_dedupe_responses(spark: SparkSession, tables_dir: str, state_dir: str
 def latest_listing_pages(listing: DataFrame) -> DataFrame:
     """Per ``(account_id, page)`` the newest usable listing response seen so far."""
     ensure_json_settings(listing.sparkSession)
-    return (listing.where(usable_response(listing, "array"))
+    return (listing.where(F.col("status") == 200).where(usable_response(listing, "array"))
             .groupBy("account_id", "page").agg(F.max(F.struct("fetched_at", "body")).alias("r"))
             .select("account_id", "page", "r.fetched_at", "r.body"))
 

@@ -6,12 +6,16 @@ import contextlib
 import datetime as dt
 import io
 import tempfile
+from unittest.mock import MagicMock
 
+import pytest
 from pyspark.sql import functions as F
 
 from pacekeeper.operators.parsing import documents_to_activities
 from pacekeeper.plans.layout import partition_row_counts_at
+from pacekeeper.schema import mysql_create_table
 from pacekeeper.sinks.files import write_json_lines
+from pacekeeper.sinks.jdbc import run_statement
 from pacekeeper.sinks.parquet import append_parquet_partitioned, read_partitioned
 from pacekeeper.sources.json_documents import documents_from_rows, scan_json_documents
 
@@ -47,3 +51,16 @@ def test_json_lines_round_trip(spark):
     back = scan_json_documents(spark, path)
     assert back.schema.simpleString() == "struct<value:string>"
     assert sorted(r.value for r in back.collect()) == sorted(lines)
+
+
+def test_table_statement_runs_and_connection_closes():
+    connection = MagicMock()
+    run_statement(connection, mysql_create_table("activities"))
+    sql = connection.createStatement.return_value.execute.call_args.args[0]
+    assert sql.startswith("CREATE TABLE IF NOT EXISTS `activities`") and "`upload_ts` TIMESTAMP" in sql
+    connection.close.assert_called_once()
+    broken = MagicMock()
+    broken.createStatement.return_value.execute.side_effect = RuntimeError("no rights")
+    with pytest.raises(RuntimeError):
+        run_statement(broken, sql)
+    broken.close.assert_called_once()
