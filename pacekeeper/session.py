@@ -46,19 +46,20 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_scratch_dir(spark)}/pacekeeper/{purpose}-{uuid.uuid4().hex}"
 
 
-def cluster_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
-    """Session settings for a large load, sized from the input.
+def cluster_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 2 << 30) -> dict[str, str]:
+    """Session settings for a large load, sized from the bytes it reads.
 
-    Shuffle partitions aim at ``target_partition_bytes`` of input each (at least
-    two waves of the cluster's cores), so a partition's rows fit an executor's
-    memory and spill stays rare; adaptive execution then merges small partitions
+    Tasks and shuffle partitions take ``target_partition_bytes`` of (compressed) input
+    each, with at least two waves of the cluster's cores.  Their product is the number of
+    shuffle blocks that Spark keeps track of, so a very large load needs large partitions;
+    rows beyond an executor's memory spill.  Adaptive execution merges small partitions
     and splits skewed ones (a hot account or activity)."""
     partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(target_partition_bytes, 256 << 20)),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.variant.allowDuplicateKeys": "true",
