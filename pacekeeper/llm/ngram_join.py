@@ -9,6 +9,9 @@ can matter are kept.
 * A pair first meets at its first common shingle.  What comes before it in either set is
   not shared, which bounds the overlap from above; pairs whose bound is below what their
   sizes ask for are discarded unseen.
+* Each set has a row of parity bits, about one per shingle.  Two rows differ in at most as
+  many bits as the sets differ in shingles, so pairs whose bits differ too much are
+  discarded before any whole set is shuffled.
 * A column is not multiplied out to all pairs.  Its rows are first compared with the most
   typical document of the column, and what is alike is merged.  Only documents that remain
   outside are compared with the others.  No link between two components is lost: every
@@ -45,6 +48,13 @@ def _name(found: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """How many shingles fall on each bit, modulo 2; a power of two of bits, one per shingle or more."""
+    bits = 64 << ((len(found) - 1) // 64).bit_length()
+    counts = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def frequent_shingles(documents: DataFrame, most: int = FREQUENT_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles (sorted) and their counts, over all documents.
 
@@ -71,7 +81,7 @@ def frequent_shingles(documents: DataFrame, most: int = FREQUENT_SHINGLES) -> tu
 
 
 def _prefixes(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``doc_id, name, size, rare, prefix, parts`` per document.
+    """``doc_id, name, size, rare, prefix, parts, parity`` per document.
 
     ``rare`` counts the set's shingles outside the frequent ones; ``parts`` says into how
     many parts a column is split when tasks look through it."""
@@ -88,12 +98,13 @@ def _prefixes(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) ->
                     n = np.where(known[at] == found, counts[at], 0)
                 order = np.lexsort((found, n))[:len(found) - -(-4 * len(found) // 5) + 1] if len(found) else np.zeros(0, np.int64)
                 rows.append((_name(found) if len(found) else None, len(found), int((n == 0).sum()),
-                             found[order].astype(np.int64), (n[order] // _COLUMN_ROWS + 1).astype(np.int32)))
-            out = pd.DataFrame(rows, columns=["name", "size", "rare", "prefix", "parts"]).astype({"name": "Int64"})
+                             found[order].astype(np.int64), (n[order] // _COLUMN_ROWS + 1).astype(np.int32),
+                             _parity(found) if len(found) else None))
+            out = pd.DataFrame(rows, columns=["name", "size", "rare", "prefix", "parts", "parity"]).astype({"name": "Int64"})
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    schema = "doc_id long, name long, size int, rare int, prefix array<long>, parts array<int>"
+    schema = "doc_id long, name long, size int, rare int, prefix array<long>, parts array<int>, parity array<long>"
     return settle(documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema), "prefixes")
 
 
@@ -113,9 +124,26 @@ def _may_link(a: str, b: str) -> Column:
     return F.expr(f"9 * least({a}.size - {a}.place, {b}.size - {b}.place) >= 4 * ({a}.size + {b}.size)")
 
 
-def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those of the candidate ``pairs`` (``a``, ``b``) whose whole sets are similar."""
-    pairs = settle(pairs.distinct(), "pairs")
+def _halved(parity: str, length: Column) -> Column:
+    """``parity`` as a row of ``length`` numbers, which is its own length or half of it."""
+    return (F.when(F.size(parity) == length, F.col(parity))
+            .otherwise(F.zip_with(F.slice(parity, 1, length), F.slice(parity, length + 1, length), lambda x, y: x.bitwiseXOR(y))))
+
+
+def _close_pairs(pairs: DataFrame, parities: DataFrame) -> DataFrame:
+    """``pairs`` without those whose parity bits rule out a similarity of 0.8.
+
+    Similar sets differ in at most a ninth of their summed sizes.  Sizes of candidates are
+    within a fifth of each other, so one row of bits is at most twice as long as the other."""
+    length = F.least(F.size("a_parity"), F.size("b_parity"))
+    unlike = F.zip_with(_halved("a_parity", length), _halved("b_parity", length), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return (pairs.join(parities.toDF("a", "a_size", "a_parity"), "a").join(parities.toDF("b", "b_size", "b_parity"), "b")
+            .where(9 * F.aggregate(unlike, F.lit(0), lambda total, x: total + x) <= F.col("a_size") + F.col("b_size")).select("a", "b"))
+
+
+def _links(pairs: DataFrame, parities: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of the distinct candidate ``pairs`` (``a``, ``b``) whose whole sets are similar."""
+    pairs = settle(_close_pairs(pairs, parities), "pairs")
     needed = pairs.selectExpr("explode(array(a, b)) name").select(F.pmod("name", F.lit(_BITS)).alias("bit")).distinct()
     # a filter of fixed size tells tasks which sets may be asked for; others may pass, none is missed
     words = needed.groupBy(F.floor(F.col("bit") / 32).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).toPandas()
@@ -151,11 +179,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     ``component_id`` is the smallest ``doc_id`` reachable by links, the row's own included.
     Null texts and texts without words have no shingles and no links."""
     prefixes = _prefixes(documents, frequent_shingles(documents))
+    parities = settle(prefixes.where("name is not null").groupBy("name").agg(F.first(F.struct("size", "parity")).alias("s")).select("name", "s.*"), "parities")
     entries = _shared_entries(prefixes)
     typical = entries.groupBy("shingle").agg(F.min(F.struct((F.col("rare") / F.col("size")).alias("r"), "name", "size", "place")).alias("c")).select("shingle", "c.*")
     pairs = (entries.alias("e").join(typical.alias("c"), F.expr("e.shingle = c.shingle and e.name != c.name"))
              .where(_may_link("e", "c")).selectExpr("least(e.name, c.name) a", "greatest(e.name, c.name) b"))
-    links = _links(pairs, documents)
+    pairs = settle(pairs.distinct(), "candidates")
+    links = _links(pairs, parities, documents)
     components = connected_components(links)
     marked = settle(entries.join(components.withColumnRenamed("node", "name"), "name", "left")
                     .withColumn("component", F.coalesce("component", "name")), "marked")
@@ -164,8 +194,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     open_ = settle(marked.join(columns.select("shingle", "main"), "shingle"), "open")
     outside = open_.where("component != main")
     more = (outside.alias("o").join(open_.alias("e"), F.expr("o.shingle = e.shingle and o.component != e.component and (e.component = e.main or o.name < e.name)"))
-            .where(_may_link("o", "e")).selectExpr("least(o.name, e.name) a", "greatest(o.name, e.name) b").join(settle(pairs.distinct(), "tried"), ["a", "b"], "left_anti"))
-    components = connected_components(links.unionByName(_links(more, documents)))
+            .where(_may_link("o", "e")).selectExpr("least(o.name, e.name) a", "greatest(o.name, e.name) b").distinct().join(pairs, ["a", "b"], "left_anti"))
+    components = connected_components(links.unionByName(_links(more, parities, documents)))
     rows = (prefixes.select("doc_id", "name", F.col("size").cast("long").alias("n_shingles"))
             .join(components.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name")))
     rows = settle(rows.select("doc_id", "n_shingles", "component"), "grouped")

@@ -101,6 +101,24 @@ def test_similarity_join_matches_brute_force(spark):
     assert len(set(component.values())) < len(sets)
 
 
+def test_parity_bits_rule_out_no_similar_pair(spark):
+    rng = np.random.default_rng(5)
+    sets, pairs, similar = [], [], set()
+    for size in (4, 9, 60, 66, 120, 140, 1000, 1100):
+        for apart in (0, size // 9, size // 8, size // 4, size):
+            one = rng.integers(0, 1 << 63, size, np.uint64)
+            for other in (np.append(one[apart:], rng.integers(0, 1 << 63, apart, np.uint64)), one[apart // 2:]):
+                pairs.append((len(sets), len(sets) + 1))
+                sets += [one, other]
+                shared = len(np.intersect1d(one, other))
+                if 100 * shared >= 80 * (len(one) + len(other) - shared):
+                    similar.add(pairs[-1])
+    parities = spark.createDataFrame([(i, len(s), ngram_join._parity(s).tolist()) for i, s in enumerate(sets)], "name long, size int, parity array<long>")
+    kept = {tuple(r) for r in ngram_join._close_pairs(spark.createDataFrame(pairs, "a long, b long"), parities).collect()}
+    assert similar <= kept
+    assert len(kept - similar) < (len(pairs) - len(similar)) / 2
+
+
 def test_shared_lines_go_and_whole_copies_stay(spark):
     notice = "All rights reserved by the invented company"
     rows = [(i, f"{prose(i, 30)}\n{notice}\n{prose(i + 50, 30)}", f"site{i}") for i in range(12)]
