@@ -3,11 +3,13 @@
 Text becomes a template: punctuation goes, words with digits become a number slot, a unit
 after a number a unit slot, and capitalised words within a sentence a name slot.  Windows
 of ``WINDOW`` template words are hashed and joined with those of the benchmark.  A document
-holds an item if, at one offset, at least ``MIN_SHARE`` of the item's windows match and its
-slots are filled consistently: equal values in the item are equal in the document, and
-different ones differ.
+holds an item if at least ``MIN_SHARE`` of the item's windows match within a stretch of
+about the item's length, so that words may be added or left out between them, and if equal
+slot values of the item are equal in the document wherever windows match.
 
-Items of fewer than ``WINDOW`` words are too short to tell from chance and match nothing."""
+A match with fewer than ``MIN_PLAIN`` words outside slots may be chance and counts only if
+the slots hold the item's own values.  Items too short for a window, or with windows of
+slots only, are looked up word for word."""
 
 from __future__ import annotations
 
@@ -18,6 +20,7 @@ from pacekeeper.llm.tables import settle, text_key
 
 WINDOW = 8
 MIN_SHARE = 0.5
+MIN_PLAIN = 4
 UNITS = ("mm", "cm", "m", "km", "inches", "feet", "miles", "mg", "g", "kg", "pounds", "ml", "l", "liters", "litres", "seconds", "minutes", "hours",
          "days", "weeks", "months", "years", "percent", "cents", "dollars", "euros", "degrees")
 #: Signs for the slots: letters, so that they outlast the removal of punctuation.
@@ -36,6 +39,14 @@ def _template(text: Column) -> Column:
     return F.lower(F.regexp_replace(out, rf"(?<={_NUMBER} )(?:{'|'.join(UNITS)})(?= |$)", _UNIT))
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.lower(_plain(text)), " ")
+
+
+def _is_slot(word: Column) -> Column:
+    return word.isin(_NUMBER, _UNIT, _NAME)
+
+
 def _exploded(texts: DataFrame, *keep: str) -> DataFrame:
     """``keep``, ``at`` and ``window`` for each run of ``WINDOW`` words of ``template``.
 
@@ -49,36 +60,70 @@ def _exploded(texts: DataFrame, *keep: str) -> DataFrame:
     return steps.select(*keep, F.posexplode(whole).alias("at", "window"))
 
 
-def _consistent(item: Column, document: Column, template: Column) -> Column:
-    """Whether slots pair off one to one between the item's words and the document's."""
-    pairs = F.filter(F.arrays_zip(template.alias("slot"), item.alias("item"), document.alias("document")),
-                     lambda x: x["slot"].isin(_NUMBER, _UNIT, _NAME) & x["document"].isNotNull())
-    distinct = F.size(F.array_distinct(F.transform(pairs, lambda x: F.struct(x["item"], x["document"]))))
-    return ((F.size(F.array_distinct(F.transform(pairs, lambda x: x["item"]))) == distinct)
-            & (F.size(F.array_distinct(F.transform(pairs, lambda x: x["document"]))) == distinct))
+def _runs(texts: DataFrame, length: int, *keep: str) -> DataFrame:
+    """As ``_exploded``, for each run of ``length`` of the ``words`` themselves."""
+    starts = F.when(F.size("words") >= length, F.sequence(F.lit(0), F.size("words") - length))
+    return texts.select(*keep, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i + 1, length)))).alias("at", "window"))
+
+
+def _fillings(hits: Column, offset: Column) -> Column:
+    """Distinct pairs of the item's and the document's value in the slots of matched windows."""
+    places = F.array_distinct(F.flatten(F.transform(hits, lambda at: F.sequence(at, F.least(at + WINDOW, F.size("item_words")) - 1))))
+    slots = F.filter(places, lambda i: _is_slot(F.get("slots", i)))
+    return F.array_distinct(F.transform(slots, lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("words", i + offset).alias("document"))))
+
+
+def _agreed(runs: Column) -> Column:
+    """``hits`` and ``fillings`` of the offsets that fill the item's slots alike, the best matched first."""
+    def add(state: Column, run: Column) -> Column:
+        both = F.array_union(state["fillings"], _fillings(run["hits"], run["offset"]))
+        alike = F.size(F.array_distinct(F.transform(both, lambda x: x["item"]))) == F.size(both)
+        return F.when(alike, F.struct(F.array_union(state["hits"], run["hits"]).alias("hits"), both.alias("fillings"))).otherwise(state)
+
+    start = F.struct(F.array().cast("array<int>").alias("hits"), F.array().cast("array<struct<item:string,document:string>>").alias("fillings"))
+    return F.aggregate(runs, start, add)
+
+
+def _telling(agreed: Column) -> Column:
+    """Whether a match has enough words outside slots, or the item's own values in them."""
+    places = F.array_distinct(F.flatten(F.transform(agreed["hits"], lambda at: F.sequence(at, F.least(at + WINDOW, F.size("item_words")) - 1))))
+    return ((F.size(F.filter(places, lambda i: ~_is_slot(F.get("slots", i)))) >= MIN_PLAIN)
+            | F.forall(agreed["fillings"], lambda x: x["item"] == x["document"]))
 
 
 def leaked_texts(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``key, item_id, share``: texts by their key and the items they hold."""
-    items = settle(benchmark.where("text is not null")
-                   .select("item_id", _plain(F.col("text")).alias("plain"), _template(F.col("text")).alias("template")), "items")
-    windows = settle(_exploded(items, "item_id", "template").where(
-        F.size(F.filter(F.slice(F.split("template", " "), F.col("at") + 1, F.lit(WINDOW)), lambda w: ~w.isin(_NUMBER, _UNIT, _NAME))) >= WINDOW // 2)
-        .select("item_id", F.col("at").alias("item_at"), "window"), "item-windows")
-    texts = documents.where("text is not null").select(text_key(F.col("text")).alias("key"), _template(F.col("text")).alias("template"))
-    matches = (_exploded(texts, "key")
-               .join(windows.select("window").distinct(), "window", "left_semi").distinct().join(windows, "window")
-               .groupBy("key", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).agg(F.count("*").alias("found")))
-    sizes = windows.groupBy("item_id").agg(F.count("*").alias("windows"))
-    likely = settle(matches.join(sizes, "item_id").withColumn("share", F.col("found") / F.col("windows"))
-                    .where(F.col("share") >= min_share), "likely-leaks")
+    items = settle(benchmark.where("text is not null").select("item_id", _words(F.col("text")).alias("item_words"), _template(F.col("text")).alias("template"),
+                                                                 F.substring(_template(F.concat(F.lit("a "), F.trim("text"))), 3, 1 << 30).alias("within"))
+                   .where("template != ''").withColumn("slots", F.split("template", " ")), "items")
+    window_words = F.slice("slots", F.col("at") + 1, F.lit(WINDOW))
+    # an item's first word can be a name slot where the item continues a sentence
+    forms = items.unionByName(items.where("within != template").withColumn("template", F.col("within")))
+    windows = (_exploded(forms, "item_id", "slots", "template").where(F.exists(window_words, lambda w: ~_is_slot(w)))
+               .select("item_id", F.col("at").alias("item_at"), "window").distinct())
+    verbatim = settle(items.join(windows, "item_id", "left_anti")
+                      .select("item_id", F.col("item_words").alias("words"), F.least(F.size("item_words"), F.lit(WINDOW)).alias("length")), "verbatim-items")
+    lengths = [r.length for r in verbatim.select("length").distinct().collect()]  # at most WINDOW numbers
+    texts = documents.where("text is not null").select(text_key(F.col("text")).alias("key"), "text")
+    found = _exploded(texts.select("key", _template(F.col("text")).alias("template")), "key")
+    for length in lengths:
+        windows = windows.unionByName(_runs(verbatim.where(F.col("length") == length), length, "item_id").withColumnRenamed("at", "item_at"))
+        found = found.unionByName(_runs(texts.select("key", _words(F.col("text")).alias("words")), length, "key"))
+    windows = settle(windows, "item-windows")
+    sizes = windows.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows")).join(items.select("item_id", F.size("slots").alias("size")), "item_id")
+    # Stretches are as long as the item, too short for two copies of it, and overlap by half.
+    offset, half = F.col("at") - F.col("item_at"), F.greatest(F.floor(F.col("size") / 2), F.lit(1))
+    stretch = F.floor(offset / half)
+    likely = settle(found.join(windows.select("window").distinct(), "window", "left_semi").distinct().join(windows, "window").join(sizes, "item_id")
+                    .select("key", "item_id", "windows", "item_at", offset.alias("offset"), F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
+                    .groupBy("key", "item_id", "windows", "stretch", "offset").agg(F.collect_set("item_at").alias("hits"))
+                    .groupBy("key", "item_id", "windows", "stretch")
+                    .agg(F.array_sort(F.collect_list(F.struct((-F.size("hits")).alias("order"), "offset", "hits"))).alias("runs"))
+                    .where(F.size(F.array_distinct(F.flatten("runs.hits"))) >= min_share * F.col("windows")), "likely-leaks")
     words = documents.select(text_key(F.col("text")).alias("key"), "text").join(likely.select("key").distinct(), "key", "left_semi")
-    words = words.groupBy("key").agg(F.first("text").alias("text")).select("key", F.split(_plain(F.col("text")), " ").alias("words"))
-    item_words = F.split("plain", " ")
-    # an offset below zero means that the document starts within the item
-    placed = F.transform(F.sequence(F.lit(0), F.size(item_words) - 1), lambda i: F.get("words", i + F.col("offset")))
-    return (likely.join(items, "item_id").join(words, "key")
-            .where(_consistent(item_words, placed, F.split("template", " ")))
+    words = words.groupBy("key").agg(F.first("text").alias("text")).select("key", _words(F.col("text")).alias("words"))
+    return (likely.join(items, "item_id").join(words, "key").withColumn("agreed", _agreed(F.col("runs")))
+            .withColumn("share", F.size("agreed.hits") / F.col("windows")).where((F.col("share") >= min_share) & _telling(F.col("agreed")))
             .groupBy("key", "item_id").agg(F.max("share").alias("share")))
 
 

@@ -138,6 +138,17 @@ def test_leaks_with_other_numbers_are_found(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, rows), benchmark).collect()] == [(1, 1)]
 
 
+def test_items_with_few_plain_words_are_found(spark):
+    items = ["Anna has 3 kg, Ben has 5 kg, Cara has 9 kg and Dan has 7 kg.", "How many legs do three spiders have?",
+             "12 14 16 18 20 22 24 26 28", "Sold on 12 May, 2020 for 300 dollars"]
+    benchmark = spark.createDataFrame([*enumerate(items), (9, ""), (10, "?")], "item_id long, text string")
+    rows = [(i, f"{prose(i, 20)} {t} {prose(i + 9, 20)}", "a") for i, t in enumerate(items)]
+    rows += [(10, "So Eva has 4 kg, Finn has 6 kg, Gus has 8 kg and Hal has 2 kg.", "a"), (11, "How many legs do four spiders have?", "a"),
+             (12, "13 15 17 19 21 23 25 27 29", "a"), (13, "Sold on 13 June, 2021 for 400 dollars", "a"), (14, "", "a")]
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, rows), benchmark).collect()}
+    assert got == {(0, 0), (1, 1), (2, 2), (3, 3), (10, 0)}
+
+
 def test_personal_data_spans(spark):
     text = "mail a.b@c.de, host 10.0.0.256 or 10.0.0.25; card 4111 1111 1111 1111 \U0001F600 call +49 (30) 1234567."  # invented
     got = personal_data.find_personal_data(table(spark, [(1, text, "a")])).first()
