@@ -149,6 +149,16 @@ def test_items_with_few_plain_words_are_found(spark):
     assert got == {(0, 0), (1, 1), (2, 2), (3, 3), (10, 0)}
 
 
+def test_leaks_with_added_words_or_equal_values_are_found(spark):
+    words = prose(1, 37).split()
+    pears = "the farmer brought 3 apples and 4 pears to the market before noon"
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, pears)], "item_id long, text string")
+    rows = [(1, " ".join([*words[:19], "added", *words[19:]]), "a"), (2, pears.replace("3", "5").replace("4", "5"), "a"),
+            (3, " ".join(words[:14]) + " " + prose(2, 90) + " " + " ".join(words[20:]), "a")]
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, rows), benchmark).collect()}
+    assert got == {(1, 1), (2, 2)}
+
+
 def test_personal_data_spans(spark):
     text = "mail a.b@c.de, host 10.0.0.256 or 10.0.0.25; card 4111 1111 1111 1111 \U0001F600 call +49 (30) 1234567."  # invented
     got = personal_data.find_personal_data(table(spark, [(1, text, "a")])).first()
