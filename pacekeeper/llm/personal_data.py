@@ -2,7 +2,8 @@
 
 Email addresses, IPv4 addresses, payment cards and phone numbers are found by pattern.
 They seed a bootstrap that looks for identifiers no pattern covers: the two words before a
-find are a lexical pattern, and every word with a digit is a possible instance.  Patterns
+find are a lexical pattern with the whole find as its instance, and every other word with a
+digit is a possible instance.  Patterns
 and instances form a graph that is scored in turns: a pattern's confidence is the mean
 score of the distinct instances it leads to, an instance's score that of its best pattern.
 Patterns with enough instances and a high confidence then mark what follows them.
@@ -32,7 +33,7 @@ _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _INSTANCE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_LEAD = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$"
+_LEAD = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+[^\x20\x09-\x0D]*$"
 
 
 def _digits(match: Column) -> Column:
@@ -49,41 +50,53 @@ _PATTERN = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE}
 #: A cheap test that every text with a match passes.
 _SIGN = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
+_FIND = "array<struct<start:int,kind:int,end:int,lead:string,instance:string>>"
+#: Characters before a find in which its two words are looked for.
+_BEFORE = 200
 
 
 def _located(text: Column, pattern: str, keep, make, kind: str) -> Column:
-    """An array of ``make(piece before, match, start)`` for the matches that ``keep`` accepts."""
+    """An array of ``make(text before, match, start)`` for the matches that ``keep`` accepts.
+
+    The text before has at most ``_BEFORE`` characters and may reach back over earlier matches."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["piece"])
-        found = F.when(x["match"].isNotNull() & keep(x["match"]), F.concat(state["found"], F.array(make(x["piece"], x["match"], start))))
-        return F.struct((start + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"), F.coalesce(found, state["found"]).alias("found"))
+        before = F.substring(F.concat(state["before"], x["piece"]), -_BEFORE, _BEFORE)
+        found = F.when(x["match"].isNotNull() & keep(x["match"]), F.concat(state["found"], F.array(make(before, x["match"], start))))
+        return F.struct((start + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"), F.coalesce(found, state["found"]).alias("found"),
+                        F.substring(F.concat(state["before"], x["piece"], F.coalesce(x["match"], F.lit(""))), -_BEFORE, _BEFORE).alias("before"))
+
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"), F.lit("").alias("before")), add, lambda s: s["found"])
+
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found")), add, lambda s: s["found"])
+def _lead(before: Column) -> Column:
+    """The two words before the word in which a find starts."""
+    return F.lower(F.regexp_extract(before, _LEAD, 1))
 
 
 def pattern_spans(text: Column) -> Column:
-    """Spans of the fixed patterns as structs of start, number of the kind, and end, in order."""
+    """Finds of the fixed patterns as structs of start, number of the kind, end, lead and instance, in order."""
     found = []
     for number, (kind, pattern) in enumerate(_PATTERN.items()):
-        span = lambda piece, match, start, n=number: F.struct(
-            start.alias("start"), F.lit(n).alias("kind"), (start + F.length(match)).alias("end"))
-        found.append(F.when(text.rlike(_SIGN[kind]), _located(text, pattern, _VALID[kind], span, _SPAN)).otherwise(F.array().cast(_SPAN)))
+        span = lambda before, match, start, n=number: F.struct(
+            start.alias("start"), F.lit(n).alias("kind"), (start + F.length(match)).alias("end"), _lead(before).alias("lead"), F.md5(match).alias("instance"))
+        found.append(F.when(text.rlike(_SIGN[kind]), _located(text, pattern, _VALID[kind], span, _FIND)).otherwise(F.array().cast(_FIND)))
     return F.array_sort(F.concat(*found))
 
 
 def _possible(text: Column) -> Column:
     """Words with a digit, with their place and the two words before them."""
-    make = lambda piece, match, start: F.struct(
+    make = lambda before, match, start: F.struct(
         start.alias("start"), (start + F.length(match)).alias("end"),
-        F.lower(F.regexp_extract(F.substring(piece, -200, 200), _LEAD, 1)).alias("lead"), F.md5(match).alias("instance"))
+        _lead(before).alias("lead"), F.md5(match).alias("instance"))
     kind = "array<struct<start:int,end:int,lead:string,instance:string>>"
     return F.when(text.rlike("[0-9]"), _located(text, _INSTANCE, lambda m: F.length(m) >= 5, make, kind)).otherwise(F.array().cast(kind))
 
 
 def confident_leads(links: DataFrame, turns: int = TURNS) -> DataFrame:
-    """``lead`` of the patterns to trust, from ``lead, instance, seed`` (whether a fixed pattern covers it)."""
+    """``lead`` of the patterns to trust, from ``lead, instance, seed`` (whether a fixed pattern found it)."""
     links = settle(links.where("lead != ''").groupBy("lead", "instance").agg(F.max(F.col("seed").cast("double")).alias("seed")), "links")
     scores = links.groupBy("instance").agg(F.max("seed").alias("score"))
     for _ in range(turns):
@@ -106,11 +119,14 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Spans are written ``kind:start:end`` by start, then kind; ``base_sha256`` digests those of
     the fixed patterns.  A null text counts as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = settle(documents.select("doc_id", text_key(text).alias("key"), pattern_spans(text).alias("base"), _possible(text).alias("possible")), "spans")
+    found = settle(documents.select("doc_id", text_key(text).alias("key"), pattern_spans(text).alias("finds"), _possible(text).alias("possible")), "spans")
+    found = found.withColumn("base", F.transform("finds", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
     covered = F.exists("base", lambda s: (s["start"] < F.col("p.end")) & (s["end"] > F.col("p.start")))
-    possible = found.select("key", "base", F.explode("possible").alias("p")).select("key", "p.*", covered.alias("seed"))
+    possible = found.select("key", "base", F.explode("possible").alias("p")).where(~covered).select("key", "p.*")
+    links = (found.select(F.inline("finds")).select("lead", "instance", F.lit(True).alias("seed"))
+             .unionByName(possible.select("lead", "instance", F.lit(False).alias("seed"))))
     # written first, so that the join can be split where one text has very many copies
-    extra = settle(possible.where(~F.col("seed")).join(confident_leads(possible.select("lead", "instance", "seed")), "lead", "left_semi")
+    extra = settle(possible.join(confident_leads(links), "lead", "left_semi")
                    .groupBy("key").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("context")).alias("kind"), "end")).alias("extra")), "context-spans")
     count = lambda n: F.size(F.filter("spans", lambda s: s["kind"] == n)).cast("long")
     return (found.select("doc_id", "key", "base").join(extra, "key", "left")

@@ -176,6 +176,14 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert all(got[i].n_email == 1 for i in range(12))
 
 
+def test_contexts_of_spaced_or_digitless_finds_count(spark):
+    # Invented numbers and addresses.
+    rows = [(i, f"{prose(i, 10)} call me under +1 (017) 555-77{i + 10} or write mail to <{'abcdefghijkl'[i]}x@mail.org> soon", "a") for i in range(12)]
+    rows += [(98, "so call me under 0175557713 today", "a"), (99, "or write mail to user99-at-mail today", "a"), (97, "took bus number 55577-13 today", "a")]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(table(spark, rows)).collect()}
+    assert (got[97], got[98], got[99]) == ("", "context:17:27", "context:17:31")
+
+
 def test_secrets_by_pattern_and_by_model(spark):
     # Invented credentials.
     digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
