@@ -6,8 +6,9 @@ its neighbours and features of the whole text, and finds secrets that no pattern
 It learns from the patterns' own finds in a bounded sample, with the patterns' keywords
 seen only through neighbour features, and decodes by Viterbi's algorithm.
 
-Only tokens with a digit can start a decoded stretch: the whole text is searched for
-them, and each is decoded with ``_AROUND`` characters on both sides."""
+The whole text is searched for suspicious tokens: those with a keyword in them, and those of
+six characters or more with a digit or with a capital after a small letter.  Each is decoded
+with ``_AROUND`` characters on both sides."""
 
 from __future__ import annotations
 
@@ -29,9 +30,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _SETS = re.compile(r"[:=]")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.-]+|[^\sA-Za-z0-9+/_.-]")
-_SUSPECT = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z+/_.-]*+[0-9][A-Za-z0-9+/_.-]{7,}")
-_LONG = re.compile(r"[0-9][A-Za-z0-9+/_.-]{7}")
-_KEYWORD = re.compile(r"secret|token|key|pass|pwd|auth|bearer|credential|private", re.ASCII | re.IGNORECASE)
+_KEYWORDS = "secret|token|key|pass|pwd|auth|bearer|credential|private"
+_KEYWORD = re.compile(_KEYWORDS, re.ASCII | re.IGNORECASE)
+_PART = r"[A-Za-z0-9+/_.-]"
+_REST = re.compile(f"(?<={_PART}){_PART}*+")
+_SUSPECT = re.compile(rf"(?<!{_PART})(?:(?={_PART}{{6}})(?:[A-Za-z+/_.-]*+[0-9]|{_PART}*?[a-z][A-Z])|{_PART}*?(?ai:{_KEYWORDS})){_PART}*+")
 _AROUND = 60
 _BUCKETS = 1 << 12
 _OUTSIDE, _BEGIN, _INSIDE = range(3)
@@ -59,8 +62,10 @@ def written(spans: list[Span]) -> str:
 def stretches(text: str) -> list[list[re.Match]]:
     """Tokens around suspicious ones, overlapping surroundings joined."""
     areas: list[list[int]] = []
-    for m in _SUSPECT.finditer(text) if _LONG.search(text) else ():
+    for m in _SUSPECT.finditer(text):
         start, end = max(0, m.start() - _AROUND), min(len(text), m.end() + _AROUND)
+        # no token is cut: the first is left out and the last taken whole
+        start, end = (rest.end() if (rest := _REST.match(text, at)) else at for at in (start, end))
         if areas and start <= areas[-1][1]:
             areas[-1][1] = end
         else:
@@ -180,8 +185,8 @@ def train(sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 80, rate
 
 
 def fit(documents: DataFrame, rows: int = SAMPLE_ROWS) -> RandomField:
-    """Fit on at most ``rows`` texts with a suspicious token, of at most 20,000 characters each."""
-    sample = (documents.select("text").where(F.col("text").rlike(r"[0-9][A-Za-z0-9+/_.-]{7}"))
+    """Fit on at most ``rows`` texts that may match a fixed pattern, of at most 20,000 characters each."""
+    sample = (documents.select("text").where(F.col("text").rlike(rf"[0-9]{_PART}{{7}}|(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]"))
               .orderBy(F.xxhash64("text"), "text").limit(rows).select(F.substring("text", 1, 20_000).alias("text")))
     sequences = []
     for text in sample.toPandas()["text"]:

@@ -195,6 +195,19 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert got[99].n_model == 1 and got[99].n_assign == 0
 
 
+def test_secrets_without_early_digits_are_decoded(spark):
+    # Invented credentials.
+    letters = lambda i: "".join(np.random.default_rng(i).choice([*"abcdefghkmnpqrstuvwxyzABCDEFGHKMNPQRSTUVWXYZ"], 20 + i % 9))
+    documents = table(spark, [(i, f"{prose(i, 12)} secret: \"{letters(i)}\" {prose(i + 50, 8)} {i}{i}", "a") for i in range(60)])
+    model = secret_scan.fit(documents)
+    for secret in ("credential: QwErTyUiOpAsDfGhJkLzXcVb", 'auth: "correctHorseBattery7"', "client_auth=xYzAbCdEfGh42kLm", "pwd = hunter2"):
+        text = f"{prose(7, 30)} {secret} {prose(8, 30)}"
+        value = re.split('[:= "]+', secret.strip('"'))[-1]
+        assert value in {m[0] for tokens in secret_scan.stretches(text) for m in tokens}
+        if len(value) > 12:
+            assert [(text[a:b], kind) for a, b, kind in secret_scan.find_secrets(text, model)] == [(value, "model")]
+
+
 def test_short_value_uses_up_its_match():
     assert secret_scan.pattern_spans("secret=token:abcdefgh") == []
     assert [s[2] for s in secret_scan.pattern_spans("API_KEY: abcdefgh")] == ["assign"]
