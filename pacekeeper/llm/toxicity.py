@@ -26,7 +26,6 @@ TRAINING_ROWS = 4000
 TRAINING_CHARS = 20_000
 THRESHOLD = 0.3
 WINDOW = 64
-_TERMS = 60
 _STEM = 4
 _ORDINARY_BYTES = 6000
 
@@ -37,8 +36,10 @@ def _windows(text: str) -> list[bytes]:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    # zstandard finds nothing that lies further back than its window and tables reach
+    reach = (len(content) + WINDOW).bit_length()
     settings = zstandard.ZstdCompressionParameters(
-        window_log=15, hash_log=12, chain_log=12, search_log=3, min_match=4, strategy=zstandard.STRATEGY_LAZY,
+        window_log=max(15, reach), hash_log=max(12, reach), chain_log=max(12, reach), search_log=3, min_match=4, strategy=zstandard.STRATEGY_LAZY,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_checksum=False, write_content_size=False, write_dict_id=False)
     raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
@@ -92,7 +93,7 @@ def _telling_terms(toxic: list[str], ordinary: list[str]) -> list[str]:
     out: dict[str, str] = {}
     for word in sorted(value, key=lambda w: (-value[w], w)):
         out.setdefault(word[:_STEM], word)
-    return list(out.values())[:_TERMS]
+    return list(out.values())
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:

@@ -223,6 +223,15 @@ def test_toxicity_on_held_out_texts():
     assert 0 <= model.score(None) < 0.3
 
 
+def test_every_telling_word_counts():
+    insults = [*{w[:4]: f"{w}zz" for w in prose(1, 1500).split() if len(w) == 6}.values()]  # invented, no two start alike
+    filler = [prose(i % 40, 30) for i in range(4000)]
+    toxic = [f"{filler[i]} {insults[i % len(insults)]} {filler[i + 1]}" for i in range(10 * len(insults))]
+    model = toxicity.train(toxic, filler, 0.3)
+    found = [model.score(f"{filler[i]} {w} {filler[i + 5]}") >= 0.3 for i, w in enumerate(insults)]
+    assert len(insults) > 120 and np.mean(found) > 0.9
+
+
 def test_cascade_is_exact(spark):
     universe = spark.range(3000).selectExpr("cast(id as string) host")
     listed = universe.where("xxhash64(host) % 20 = 0")
