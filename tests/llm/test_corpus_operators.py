@@ -130,6 +130,15 @@ def test_shared_lines_go_and_whole_copies_stay(spark):
         assert got[doc_id].n_chars == len(got[doc_id].text)
 
 
+def test_short_pages_lose_their_boilerplate(spark):
+    menu = "Home of the invented company\nAll products and all services\nContact and opening hours"
+    article = "\n".join(prose(200 + i, 12) for i in range(6))
+    rows = [(i, f"{menu}\n{prose(i, 3)}", f"site{i}") for i in range(12)]
+    rows += [(20 + i, article, f"site{i}") for i in range(12)] + [(40, f"{menu}\n{article}", "site1"), (41, menu, "site2")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_common_lines(table(spark, rows)).collect()}
+    assert got == {**{i: prose(i, 3) for i in range(12)}, **{20 + i: article for i in range(12)}, 40: article, 41: ""}
+
+
 def test_leaks_with_other_numbers_are_found(spark):
     benchmark = spark.createDataFrame([(1, "A train leaves Paris at 12 and travels 300 km before it meets a train from Rome at 12")], "item_id long, text string")
     rows = [(1, "Intro. A train leaves Oslo at 15 and travels 900 km before it meets a train from Bern at 15, end", "a"),
