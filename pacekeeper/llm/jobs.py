@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.llm import (decontamination, line_dedup, mixing, ngram_join, personal_data, quality, secret_scan,
-                            successors, toxicity, url_filter)
+from pacekeeper.llm import (decontamination, filter_audit, line_dedup, mixing, ngram_join, personal_data, quality, secret_scan,
+                            sharding, source_divergence, successors, toxicity, url_filter)
 from pacekeeper.llm.tables import read
 
 URL_RULES = (
@@ -17,6 +17,7 @@ URL_RULES = (
     url_filter.Rule("allow", "com", "/fr/"),
     url_filter.Rule("block", "com", "/de/"),
 )
+SHARDS = 8
 #: Words in a host's name that put it on the list of blocked hosts.
 BLOCKED_HOST_WORDS = ("spam", "pills", "casino", "porn", "viagra")
 
@@ -79,3 +80,19 @@ def group_similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.find_personal_data(read(spark, corpus_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order they could run in."""
+    return filter_audit.audit(read(spark, corpus_dir, "documents"), read(spark, corpus_dir, "labels"))
+
+
+def shard_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The shard and slot of every document in a reproducible shuffle."""
+    placed = sharding.shard_documents(read(spark, corpus_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def compare_sources(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which words each favours."""
+    return source_divergence.divergence(read(spark, corpus_dir, "documents"))

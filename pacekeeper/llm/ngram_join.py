@@ -100,7 +100,8 @@ def _prefixes(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) ->
                 rows.append((_name(found) if len(found) else None, len(found), int((n == 0).sum()),
                              found[order].astype(np.int64), (n[order] // _COLUMN_ROWS + 1).astype(np.int32),
                              _parity(found) if len(found) else None))
-            out = pd.DataFrame(rows, columns=["name", "size", "rare", "prefix", "parts", "parity"]).astype({"name": "Int64"})
+            out = pd.DataFrame(rows, columns=["name", "size", "rare", "prefix", "parts", "parity"])
+            out["name"] = pd.array([row[0] for row in rows], "Int64")  # a null would turn the others into floats
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
