@@ -132,7 +132,8 @@ def divergence(documents: DataFrame) -> DataFrame:
     terms = settle(terms.select("lang", "term", "lang_n"), "terms")
     languages = (terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
                  .withColumn("blocks", F.ceil(F.col("terms") / BLOCK_TERMS).cast("int")))
-    numbered = (terms.join(languages, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int"))
+    # dealt by block as well, as the join may have left each language in one task
+    numbered = (terms.join(languages, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int")).repartition("lang", "block")
                 .withColumn("id", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term"))).select("lang", "term", "block", "id", "lang_n"))
     entries = settle(counts.select("lang", "source", "term", "n").join(numbered, ["lang", "term"]), "entries")
     totals = entries.groupBy("lang", "source").agg(F.sum("n").alias("total"))
