@@ -2,21 +2,21 @@
 
 Text becomes a template: punctuation goes, words with digits become a number slot, a unit
 after a number a unit slot, and capitalised words within a sentence a name slot.  Windows
-of ``WINDOW`` template words are hashed and joined with those of the benchmark.  A document
+of ``WINDOW`` template words are hashed and joined with those of the benchmark.  So are windows
+of the plain words in lower case, which find copies with other capitals.  A document
 holds an item if at least ``MIN_SHARE`` of the item's windows match within a stretch of
 about the item's length, so that words may be added or left out between them, and if equal
 slot values of the item are equal in the document wherever windows match.
 
 A match with fewer than ``MIN_PLAIN`` words outside slots may be chance and counts only if
-the slots hold the item's own values.  Items too short for a window, or with windows of
-slots only, are looked up word for word."""
+the slots hold the item's own values.  Items too short for a window are looked up whole."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.llm.tables import settle, text_key
+from pacekeeper.llm.tables import likely_in, settle, text_key
 
 WINDOW = 8
 MIN_SHARE = 0.5
@@ -27,43 +27,44 @@ UNITS = ("mm", "cm", "m", "km", "inches", "feet", "miles", "mg", "g", "kg", "pou
 _NUMBER, _UNIT, _NAME = "\u6570", "\u91cf", "\u4eba"
 
 
-def _plain(text: Column) -> Column:
-    """The text's words as they are, without punctuation."""
-    return F.trim(F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\s]++", ""), r"\s++", " "))
+#: The end of a sentence, or a point within a word or number.
+_STOPS = r" *+[.!?]++(?= |$)|[.!?]"
 
 
-def _template(text: Column) -> Column:
-    """The words of ``_plain`` in lower case, with slots for numbers, units and names."""
-    out = _plain(F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}++", _NAME))
-    out = F.regexp_replace(out, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", _NUMBER)
-    return F.lower(F.regexp_replace(out, rf"(?<={_NUMBER} )(?:{'|'.join(UNITS)})(?= |$)", _UNIT))
+def _cleaned(text: Column) -> Column:
+    """The text's words with one space between them, without punctuation but for ends of sentences."""
+    return F.trim(F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\s.!?]++", ""), r"\s++", " "))
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.lower(_plain(text)), " ")
+def _plain(cleaned: Column) -> Column:
+    """The words in lower case."""
+    return F.lower(F.trim(F.regexp_replace(cleaned, _STOPS, "")))
+
+
+def _template(cleaned: Column) -> Column:
+    """As ``_plain``, with slots for numbers, units and names in place of these words."""
+    out = F.trim(F.regexp_replace(F.regexp_replace(cleaned, r"(?<=[\p{L}\p{N}] )\p{Lu}\p{Ll}++", _NAME), _STOPS, ""))
+    out = F.regexp_replace(out, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", _NUMBER)
+    return F.lower(F.regexp_replace(out, rf"(?<={_NUMBER} )(?:{'|'.join(UNITS)})(?= |$)", _UNIT))
 
 
 def _is_slot(word: Column) -> Column:
     return word.isin(_NUMBER, _UNIT, _NAME)
 
 
-def _exploded(texts: DataFrame, *keep: str) -> DataFrame:
-    """``keep``, ``at`` and ``window`` for each run of ``WINDOW`` words of ``template``.
-
-    Hashes of runs are made from two hashes of runs half as long."""
-    steps = texts.withColumn("_h", F.transform(F.split("template", " "), lambda w: F.xxhash64(w)))
-    size, width = F.size("_h"), 1
+def _with_windows(texts: DataFrame, words: str, windows: str) -> DataFrame:
+    """``texts`` with a hash per run of ``WINDOW`` words, made from two hashes of runs half as long."""
+    steps, width = texts.withColumn(windows, F.transform(words, lambda w: F.xxhash64(w))), 1
     while width < WINDOW:
-        steps = steps.withColumn("_h", F.zip_with("_h", F.slice("_h", width + 1, F.greatest(size, F.lit(1))), lambda a, b: F.xxhash64(a, b)))
+        steps = steps.withColumn(windows, F.zip_with(windows, F.slice(windows, width + 1, F.size(words)), lambda a, b: F.xxhash64(a, b)))
         width *= 2
-    whole = F.slice("_h", 1, F.greatest(size - (WINDOW - 1), F.lit(0)))
-    return steps.select(*keep, F.posexplode(whole).alias("at", "window"))
+    return steps.withColumn(windows, F.slice(windows, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))))
 
 
-def _runs(texts: DataFrame, length: int, *keep: str) -> DataFrame:
-    """As ``_exploded``, for each run of ``length`` of the ``words`` themselves."""
-    starts = F.when(F.size("words") >= length, F.sequence(F.lit(0), F.size("words") - length))
-    return texts.select(*keep, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i + 1, length)))).alias("at", "window"))
+def _runs(words: Column, length: int) -> Column:
+    """A hash per run of ``length`` words."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, length)))
 
 
 def _fillings(hits: Column, offset: Column) -> Column:
@@ -91,40 +92,58 @@ def _telling(agreed: Column) -> Column:
             | F.forall(agreed["fillings"], lambda x: x["item"] == x["document"]))
 
 
+def _item_windows(items: DataFrame) -> DataFrame:
+    """``item_id, length, item_at, window``: length 0 for templates, else the number of words as they are."""
+    window_words = F.slice("slots", F.col("item_at") + 1, F.lit(WINDOW))
+    # an item's first word can be a name slot where the item continues a sentence
+    forms = items.unionByName(items.where("within != template").withColumn("template", F.col("within"))).withColumn("form", F.split("template", " "))
+    out = (_with_windows(forms, "form", "w").select("item_id", "slots", F.lit(0).alias("length"), F.posexplode("w").alias("item_at", "window"))
+           .where(F.exists(window_words, lambda w: ~_is_slot(w))).drop("slots").distinct())
+    plain = _with_windows(items, "item_words", "w").select("item_id", F.lit(WINDOW).alias("length"), F.posexplode("w").alias("item_at", "window"))
+    whole = items.where(F.size("item_words") < WINDOW).select("item_id", F.size("item_words").alias("length"), F.lit(0).alias("item_at"), F.expr("xxhash64(item_words)").alias("window"))
+    return settle(out.unionByName(plain).unionByName(whole), "item-windows")
+
+
+def _document_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """``key, length, at, window`` of ``texts`` (``key``, ``cleaned``), for templates, plain words and runs of ``lengths``."""
+    words = texts.select("key", F.split(_template(F.col("cleaned")), " ").alias("form"), F.split(_plain(F.col("cleaned")), " ").alias("words"))
+    both = _with_windows(_with_windows(words, "form", "f"), "words", "w").select("key", F.size("f").alias("n"), F.posexplode(F.concat("f", "w")).alias("at", "window"))
+    found = both.select("key", F.when(F.col("at") < F.col("n"), 0).otherwise(WINDOW).alias("length"), F.pmod("at", "n").alias("at"), "window")
+    for length in lengths:
+        found = found.unionByName(words.select("key", F.lit(length).alias("length"), F.posexplode(_runs(F.col("words"), length)).alias("at", "window")))
+    return found
+
+
 def leaked_texts(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``key, item_id, share``: texts by their key and the items they hold."""
-    items = settle(benchmark.where("text is not null").select("item_id", _words(F.col("text")).alias("item_words"), _template(F.col("text")).alias("template"),
-                                                                 F.substring(_template(F.concat(F.lit("a "), F.trim("text"))), 3, 1 << 30).alias("within"))
+    items = benchmark.where("text is not null").select("item_id", F.trim("text").alias("text"), _cleaned(F.col("text")).alias("cleaned"))
+    items = settle(items.select("item_id", F.split(_plain(F.col("cleaned")), " ").alias("item_words"), _template(F.col("cleaned")).alias("template"),
+                                F.substring(_template(_cleaned(F.concat(F.lit("a "), "text"))), 3, 1 << 30).alias("within"))
                    .where("template != ''").withColumn("slots", F.split("template", " ")), "items")
-    window_words = F.slice("slots", F.col("at") + 1, F.lit(WINDOW))
-    # an item's first word can be a name slot where the item continues a sentence
-    forms = items.unionByName(items.where("within != template").withColumn("template", F.col("within")))
-    windows = (_exploded(forms, "item_id", "slots", "template").where(F.exists(window_words, lambda w: ~_is_slot(w)))
-               .select("item_id", F.col("at").alias("item_at"), "window").distinct())
-    verbatim = settle(items.join(windows, "item_id", "left_anti")
-                      .select("item_id", F.col("item_words").alias("words"), F.least(F.size("item_words"), F.lit(WINDOW)).alias("length")), "verbatim-items")
-    lengths = [r.length for r in verbatim.select("length").distinct().collect()]  # at most WINDOW numbers
+    windows = _item_windows(items)
+    lengths = [r.length for r in windows.where(f"length between 1 and {WINDOW - 1}").select("length").distinct().collect()]  # fewer than WINDOW numbers
     texts = documents.where("text is not null").select(text_key(F.col("text")).alias("key"), "text")
-    found = _exploded(texts.select("key", _template(F.col("text")).alias("template")), "key")
-    for length in lengths:
-        windows = windows.unionByName(_runs(verbatim.where(F.col("length") == length), length, "item_id").withColumnRenamed("at", "item_at"))
-        found = found.unionByName(_runs(texts.select("key", _words(F.col("text")).alias("words")), length, "key"))
-    windows = settle(windows, "item-windows")
-    sizes = windows.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows")).join(items.select("item_id", F.size("slots").alias("size")), "item_id")
+    found = likely_in(_document_windows(texts.select("key", _cleaned(F.col("text")).alias("cleaned")), lengths), "window", windows).distinct()
+    sizes = windows.groupBy("item_id", "length").agg(F.count_distinct("item_at").alias("windows")).join(items.select("item_id", F.size("slots").alias("size")), "item_id")
     # Stretches are as long as the item, too short for two copies of it, and overlap by half.
     offset, half = F.col("at") - F.col("item_at"), F.greatest(F.floor(F.col("size") / 2), F.lit(1))
     stretch = F.floor(offset / half)
-    likely = settle(found.join(windows.select("window").distinct(), "window", "left_semi").distinct().join(windows, "window").join(sizes, "item_id")
-                    .select("key", "item_id", "windows", "item_at", offset.alias("offset"), F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
+    hits = settle(found.join(windows, ["window", "length"]).join(sizes, ["item_id", "length"])
+                  .select("key", "item_id", "length", "windows", "item_at", offset.alias("offset"), F.explode(F.array(stretch - 1, stretch)).alias("stretch")), "hits")
+    verbatim = settle(hits.where("length > 0").groupBy("key", "item_id", "length", "windows", "stretch").agg(F.count_distinct("item_at").alias("hits"))
+                      .withColumn("share", F.col("hits") / F.col("windows")).where(F.col("share") >= min_share)
+                      .groupBy("key", "item_id").agg(F.max("share").alias("share")), "verbatim-leaks")
+    likely = settle(hits.where("length = 0").join(verbatim, ["key", "item_id"], "left_anti")
                     .groupBy("key", "item_id", "windows", "stretch", "offset").agg(F.collect_set("item_at").alias("hits"))
                     .groupBy("key", "item_id", "windows", "stretch")
                     .agg(F.array_sort(F.collect_list(F.struct((-F.size("hits")).alias("order"), "offset", "hits"))).alias("runs"))
                     .where(F.size(F.array_distinct(F.flatten("runs.hits"))) >= min_share * F.col("windows")), "likely-leaks")
-    words = documents.select(text_key(F.col("text")).alias("key"), "text").join(likely.select("key").distinct(), "key", "left_semi")
-    words = words.groupBy("key").agg(F.first("text").alias("text")).select("key", _words(F.col("text")).alias("words"))
-    return (likely.join(items, "item_id").join(words, "key").withColumn("agreed", _agreed(F.col("runs")))
-            .withColumn("share", F.size("agreed.hits") / F.col("windows")).where((F.col("share") >= min_share) & _telling(F.col("agreed")))
-            .groupBy("key", "item_id").agg(F.max("share").alias("share")))
+    words = likely_in(texts, "key", likely).join(likely.select("key").distinct(), "key", "left_semi")
+    words = words.groupBy("key").agg(F.first("text").alias("text")).select("key", F.split(_plain(_cleaned(F.col("text"))), " ").alias("words"))
+    filled = (likely.join(items, "item_id").join(words, "key").withColumn("agreed", _agreed(F.col("runs")))
+              .withColumn("share", F.size("agreed.hits") / F.col("windows")).where((F.col("share") >= min_share) & _telling(F.col("agreed")))
+              .groupBy("key", "item_id").agg(F.max("share").alias("share")))
+    return verbatim.unionByName(filled)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -25,3 +25,18 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
 def text_key(text: Column) -> Column:
     """A key for all rows with the same text, whatever their ids."""
     return F.md5(F.coalesce(text, F.lit("")))
+
+
+FILTER_BITS = 1 << 24
+
+
+def likely_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in column ``key`` of ``wanted``.
+
+    No row with a wanted key is lost.  Tasks look at a bitmap of ``FILTER_BITS`` bits, whatever
+    the sizes of the tables, so that an exact join after it moves few rows."""
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bitmap = (wanted.select(F.shiftright(place, 6).alias("_word"), F.expr(f"shiftleft(1L, cast(xxhash64({key}) & 63 as int))").alias("bit"))
+              .groupBy("_word").agg(F.bit_or("bit").alias("_bits")))
+    return (rows.withColumn("_word", F.shiftright(place, 6)).join(F.broadcast(bitmap), "_word")
+            .where(F.getbit("_bits", F.pmod(F.xxhash64(key), F.lit(64)).cast("int")) == 1).drop("_word", "_bits"))

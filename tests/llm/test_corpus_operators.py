@@ -158,6 +158,19 @@ def test_items_with_few_plain_words_are_found(spark):
     assert got == {(0, 0), (1, 1), (2, 2), (3, 3), (10, 0)}
 
 
+def test_copies_in_any_layout_are_found(spark):
+    item = ("When Anna met Boris in Paris, they gave Clara 12 red apples; Dmitri and Elena took 3 of them "
+            "to Florence, where Gustav was waiting.")
+    wrap = lambda width: re.sub(rf"(.{{1,{width}}})(?: |$)", r"\1\n", item)
+    other = item.replace("Anna", "Ida").replace("Boris", "Jan").replace("12", "15").replace("Florence", "Geneva")
+    copies = [item, other, wrap(30), wrap(12), item.replace(" ", "  "), item.lower(), item.upper(), item.title(),
+              re.sub("([A-Z][a-z]+)", r"'\1'", item), re.sub("([A-Z][a-z]+)", r'"\1"', other)]
+    rows = [(i, f"{prose(i, 40)}. {text} {prose(i + 20, 40)}", "a") for i, text in enumerate(copies)]
+    rows += [(50, " ".join(item.split()[:9]) + prose(3, 40), "a"), (51, " ".join(sorted(item.split())), "a")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(table(spark, rows), benchmark).collect()} == {*range(len(copies))}
+
+
 def test_leaks_with_added_words_or_equal_values_are_found(spark):
     words = prose(1, 37).split()
     pears = "the farmer brought 3 apples and 4 pears to the market before noon"
