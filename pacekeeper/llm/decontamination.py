@@ -27,13 +27,12 @@ UNITS = ("mm", "cm", "m", "km", "inches", "feet", "miles", "mg", "g", "kg", "pou
 _NUMBER, _UNIT, _NAME = "\u6570", "\u91cf", "\u4eba"
 
 
-#: The end of a sentence, or a point within a word or number.
-_STOPS = r" *+[.!?]++(?= |$)|[.!?]"
+_STOPS = "[.!?]++"
 
 
 def _cleaned(text: Column) -> Column:
     """The text's words with one space between them, without punctuation but for ends of sentences."""
-    return F.trim(F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\s.!?]++", ""), r"\s++", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\s.!?]++", ""), r"\s++(?:[.!?]++(?:\s++|$))*+", " "))
 
 
 def _plain(cleaned: Column) -> Column:
@@ -43,9 +42,10 @@ def _plain(cleaned: Column) -> Column:
 
 def _template(cleaned: Column) -> Column:
     """As ``_plain``, with slots for numbers, units and names in place of these words."""
-    out = F.trim(F.regexp_replace(F.regexp_replace(cleaned, r"(?<=[\p{L}\p{N}] )\p{Lu}\p{Ll}++", _NAME), _STOPS, ""))
-    out = F.regexp_replace(out, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", _NUMBER)
-    return F.lower(F.regexp_replace(out, rf"(?<={_NUMBER} )(?:{'|'.join(UNITS)})(?= |$)", _UNIT))
+    out = F.trim(F.regexp_replace(F.regexp_replace(cleaned, r"\p{Lu}(?<=[\p{L}\p{N}] \p{Lu})\p{Ll}++", _NAME), _STOPS, ""))
+    numbers = F.regexp_replace(out, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", _NUMBER)
+    units = F.regexp_replace(numbers, rf"(?<={_NUMBER} )(?:{'|'.join(UNITS)})(?= |$)", _UNIT)
+    return F.lower(F.when(cleaned.rlike("[0-9]"), units).otherwise(out))
 
 
 def _is_slot(word: Column) -> Column:
@@ -105,12 +105,15 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 
 def _document_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """``key, length, at, window`` of ``texts`` (``key``, ``cleaned``), for templates, plain words and runs of ``lengths``."""
+    """``key, length, at, window`` of ``texts`` (``key``, ``cleaned``), for templates, plain words and runs of ``lengths``.
+
+    A text without windows has a row of nulls.  The outer form of explode spares a check for
+    empty arrays before it, for which all windows would be computed once more."""
     words = texts.select("key", F.split(_template(F.col("cleaned")), " ").alias("form"), F.split(_plain(F.col("cleaned")), " ").alias("words"))
-    both = _with_windows(_with_windows(words, "form", "f"), "words", "w").select("key", F.size("f").alias("n"), F.posexplode(F.concat("f", "w")).alias("at", "window"))
+    both = _with_windows(_with_windows(words, "form", "f"), "words", "w").select("key", F.size("f").alias("n"), F.posexplode_outer(F.concat("f", "w")).alias("at", "window"))
     found = both.select("key", F.when(F.col("at") < F.col("n"), 0).otherwise(WINDOW).alias("length"), F.pmod("at", "n").alias("at"), "window")
     for length in lengths:
-        found = found.unionByName(words.select("key", F.lit(length).alias("length"), F.posexplode(_runs(F.col("words"), length)).alias("at", "window")))
+        found = found.unionByName(words.select("key", F.lit(length).alias("length"), F.posexplode_outer(_runs(F.col("words"), length)).alias("at", "window")))
     return found
 
 
