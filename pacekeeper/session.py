@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # RFC 8259 allows an object to repeat a key; the parsed value is the last one.
 # Spark's variant parser rejects repeats unless this is on.
@@ -46,6 +46,16 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_scratch_dir(spark)}/pacekeeper/{purpose}-{uuid.uuid4().hex}"
 
 
+def settle(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared scratch folder and read it back.
+
+    What follows starts from files that every executor can read, so a lost executor costs its
+    own tasks only, and costly columns are computed once."""
+    path = new_scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cluster_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 2 << 30) -> dict[str, str]:
     """Session settings for a large load, sized from the bytes it reads.
 

@@ -7,7 +7,7 @@ or size of micro-batches: every aggregate is a max over a struct or a count."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacekeeper.functions.json import usable_response
@@ -142,3 +142,77 @@ def stream_listing_ids(spark: SparkSession, tables_dir: str, n: int = 10, state_
     pages = current_rows(log, ["account_id", "page"], ["ids"])
     return (pages.select("account_id", "page", F.explode("ids").alias("x"))
             .select("account_id", "page", "x.pos", "x.activity_id"))
+
+
+# --- how long activities wait for their documents ------------------------------------
+
+def listed_and_fetched(listing: DataFrame, details: DataFrame) -> DataFrame:
+    """Per account and activity, when it was first listed and when its first usable document came.
+
+    One aggregation over both streams holds two times per activity, and waits for the other
+    half however long that takes.  A stream-stream join would keep every response for that."""
+    ensure_json_settings(listing.sparkSession)
+    pages = listing.where(F.col("status") == 200).where(usable_response(listing, "array"))
+    never = F.lit(None).cast("timestamp")
+    listed = (explode_listing_ids(pages, None, keys=("account_id", "fetched_at")).where("activity_id is not null")
+              .select("account_id", "activity_id", F.col("fetched_at").alias("listed_at"), never.alias("document_at")))
+    fetched = usable_details(details).select("account_id", "activity_id", never.alias("listed_at"), F.col("fetched_at").alias("document_at"))
+    return listed.unionByName(fetched).groupBy("account_id", "activity_id").agg(*[F.min(c).alias(c) for c in ("listed_at", "document_at")])
+
+
+def stream_fetch_delay(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Seconds from an activity's first listing to its first document, for those listed first.
+
+    Rerunning with the same ``state_dir`` resumes from the checkpoint."""
+    base = state_dir or new_scratch_path(spark, "fetch-delay")
+    table = f"{base}/table"
+    stream = listed_and_fetched(read_stream(spark, tables_dir, tables.LISTING_PAGES, max_files_per_trigger),
+                                read_stream(spark, tables_dir, tables.ACTIVITY_DETAILS, max_files_per_trigger))
+    run_until_caught_up(stream, checkpoint=f"{base}/checkpoint", foreach_batch=batch_appender(table))
+    log = read_log(spark, table, "account_id string, activity_id bigint, listed_at timestamp, document_at timestamp")
+    delay = (F.unix_micros("document_at") - F.unix_micros("listed_at")) / 1e6
+    return (current_rows(log, ["account_id", "activity_id"], ["listed_at", "document_at"])
+            .where("document_at >= listed_at").withColumn("delay_s", delay))
+
+
+# --- accounts whose calls keep failing ------------------------------------------------
+
+OUTAGE_SECONDS = 3600
+
+
+def response_outcomes(listing: DataFrame, details: DataFrame) -> DataFrame:
+    """``account_id, fetched_at, failed`` per response; 404 is an answer, not a failure."""
+    failed = ~F.coalesce(F.col("status").isin(200, 404), F.lit(False))
+    return listing.select("account_id", "fetched_at", failed.alias("failed")).unionByName(details.select("account_id", "fetched_at", failed.alias("failed")))
+
+
+def account_outages(outcomes: DataFrame, least_seconds: int = OUTAGE_SECONDS) -> DataFrame:
+    """Unbroken series of failed responses of an account that last ``least_seconds`` or longer.
+
+    A series ends with the account's next answer.  One without an answer lasts until the newest
+    response of any account, so an account that has gone silent is reported as well.
+    Responses at the same time are added up first; failed ones among them count as earlier."""
+    at_once = outcomes.groupBy("account_id", "fetched_at").agg(F.count_if("failed").alias("failures"), F.bool_or(~F.col("failed")).alias("answered"))
+    in_order = Window.partitionBy("account_id").orderBy("fetched_at")
+    answers_before = F.count_if("answered").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    series = (at_once.withColumn("series", F.coalesce(answers_before, F.lit(0))).groupBy("account_id", "series")
+              .agg(F.min(F.when(F.col("failures") > 0, F.col("fetched_at"))).alias("started_at"),
+                   F.max(F.when(F.col("answered"), F.col("fetched_at"))).alias("ended_at"), F.sum("failures").alias("failures")))
+    newest = outcomes.agg(F.max("fetched_at")).scalar()
+    lasted = F.unix_micros(F.coalesce("ended_at", newest)) - F.unix_micros("started_at")
+    return series.where(lasted >= least_seconds * 1_000_000).select("account_id", "started_at", "ended_at", "failures")
+
+
+def stream_account_outages(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Outages per account, open ones included, as of the newest response.
+
+    The stream keeps the time and outcome of each response and no state.  Outages are worked out
+    when the table is read, so late responses correct earlier alerts, and other accounts'
+    responses raise the alert for an account that sends no more."""
+    base = state_dir or new_scratch_path(spark, "account-outages")
+    stream = response_outcomes(read_stream(spark, tables_dir, tables.LISTING_PAGES, max_files_per_trigger),
+                               read_stream(spark, tables_dir, tables.ACTIVITY_DETAILS, max_files_per_trigger))
+    run_until_caught_up(stream, checkpoint=f"{base}/checkpoint", output_mode="append", sink_path=f"{base}/outcomes")
+    return account_outages(spark.read.schema("account_id string, fetched_at timestamp, failed boolean").parquet(f"{base}/outcomes"))

@@ -15,7 +15,7 @@ from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 JOBS = ["stream_latest_activity_state", "stream_dedupe_responses", "stream_listing_ids",
-        "stream_status_counts_hourly"]
+        "stream_status_counts_hourly", "stream_fetch_delay", "stream_account_outages"]
 
 
 def split_tables(src: str, parts: int, seed: int) -> str:
