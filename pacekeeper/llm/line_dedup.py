@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.llm.components import connected_components
-from pacekeeper.llm.tables import settle, text_key
+from pacekeeper.llm.tables import mark_likely, settle, text_key
 
 MIN_SITES = 10
 MOST_REMOVED = 0.5
@@ -27,13 +27,15 @@ _DOUBT = 0.13
 
 
 def _line_hashes(text: Column) -> Column:
-    """One hash per line, blanks around it ignored; null for an empty line."""
+    """One hash per line, blanks around it ignored; null for an empty line.
+
+    Explode these by the outer forms: the others first check for empty arrays, which hashes all lines twice."""
     return F.transform(F.split(text, "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
 
 
 def common_lines(documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
     """Hashes (``line``) of the lines on at least ``min_sites`` sites; null counts as one site."""
-    lines = (documents.select(F.xxhash64(site).alias("site"), F.explode(F.array_distinct(_line_hashes(F.col("text")))).alias("line"))
+    lines = (documents.select(F.xxhash64(site).alias("site"), F.explode_outer(F.array_distinct(_line_hashes(F.col("text")))).alias("line"))
              .where("line is not null"))
     spread = settle(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", _SKETCH_BITS)).alias("sites"))
                     .where(F.col("sites") >= min_sites * (1 - _DOUBT)), "spread")
@@ -69,15 +71,18 @@ def remove_common_lines(documents: DataFrame, min_sites: int = MIN_SITES, most_r
     common = common_lines(documents, min_sites)
     # Copies of a text lose the same lines, so positions are gathered once per text.  They are
     # written first: a join of plain inputs can be split where one text has very many copies.
-    found = settle(documents.select(text_key(F.col("text")).alias("key"), F.posexplode(_line_hashes(F.col("text"))).alias("at", "line"))
+    found = settle(documents.select(text_key(F.col("text")).alias("key"), F.posexplode_outer(_line_hashes(F.col("text"))).alias("at", "line"))
                    .join(common.join(boilerplate_lines(documents, common).withColumn("sure", F.lit(True)), "line", "left"), "line")
                    .groupBy("key").agg(F.collect_set("at").alias("_drop"), F.collect_set(F.when(F.col("sure"), F.col("at"))).alias("_sure")), "positions")
     lines = F.split("_row.text", "\n")
     without = lambda drop: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(drop)), lambda i: F.get(lines, i)), "\n")
-    rows = (documents.select(F.struct("*").alias("_row"), text_key(F.col("text")).alias("key")).join(found, "key", "left")
+    # only texts that may have shared lines are shuffled
+    marked = mark_likely(documents.select(F.struct("*").alias("_row"), text_key(F.col("text")).alias("key")), "key", found)
+    clean = marked.where("not _likely").select("_row.*")
+    rows = (marked.where("_likely").join(found, "key", "left")
             .select("_row", "_sure", F.when(F.col("_drop").isNull(), F.col("_row.text")).otherwise(without("_drop")).alias("_text"))
             .withColumn("_text", F.when(F.length("_text") >= (1 - most_removed) * F.length("_row.text"), F.col("_text"))
                         .when(F.size("_sure") > 0, without("_sure")).otherwise(F.col("_row.text"))))
     values = {"text": F.col("_text"), "n_chars": F.when(F.col("_text") == F.col("_row.text"), F.col("_row.n_chars") if "n_chars" in documents.columns else None)
               .otherwise(F.length("_text").cast("long"))}
-    return rows.select(*[values.get(c, F.col(f"_row.`{c}`")).alias(c) for c in documents.columns])
+    return rows.select(*[values.get(c, F.col(f"_row.`{c}`")).alias(c) for c in documents.columns]).unionByName(clean)

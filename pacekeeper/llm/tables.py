@@ -30,13 +30,19 @@ def text_key(text: Column) -> Column:
 FILTER_BITS = 1 << 24
 
 
-def likely_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``key`` is not in column ``key`` of ``wanted``.
+def mark_likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with a boolean ``_likely``: true where ``key`` is in column ``key`` of ``wanted``, seldom elsewhere.
 
-    No row with a wanted key is lost.  Tasks look at a bitmap of ``FILTER_BITS`` bits, whatever
-    the sizes of the tables, so that an exact join after it moves few rows."""
+    Tasks look at a bitmap of ``FILTER_BITS`` bits, whatever the sizes of the tables, so that an
+    exact join after it moves few rows."""
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    bitmap = (wanted.select(F.shiftright(place, 6).alias("_word"), F.expr(f"shiftleft(1L, cast(xxhash64({key}) & 63 as int))").alias("bit"))
+    bit = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
+    bitmap = (wanted.select(F.shiftright(place, 6).alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
               .groupBy("_word").agg(F.bit_or("bit").alias("_bits")))
-    return (rows.withColumn("_word", F.shiftright(place, 6)).join(F.broadcast(bitmap), "_word")
-            .where(F.getbit("_bits", F.pmod(F.xxhash64(key), F.lit(64)).cast("int")) == 1).drop("_word", "_bits"))
+    return (rows.withColumn("_word", F.shiftright(place, 6)).join(F.broadcast(bitmap), "_word", "left")
+            .withColumn("_likely", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_word", "_bits"))
+
+
+def likely_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``; none of the others is lost."""
+    return mark_likely(rows, key, wanted).where("_likely").drop("_likely")
