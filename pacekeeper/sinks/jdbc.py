@@ -28,14 +28,27 @@ def run_statement(connection, sql: str) -> None:
         connection.close()
 
 
-def ensure_table(spark: SparkSession, url: str, properties: dict[str, str], table: str = TABLE_NAME) -> None:
-    """Create the MySQL ``table`` with the declared column types when it does not exist;
-    an existing table is left as it is."""
-    jvm = spark._jvm
+def open_connection(jvm, url: str, properties: dict[str, str]):
+    """A ``java.sql.Connection``.
+
+    A driver named in the properties is loaded as Spark's own classes are, so that one added
+    with ``spark.jars`` is found; ``DriverManager`` knows only those on the JVM's own path."""
     settings = jvm.java.util.Properties()
     for key, value in properties.items():
         settings.setProperty(key, value)
-    run_statement(jvm.java.sql.DriverManager.getConnection(url, settings), mysql_create_table(table))
+    if "driver" not in properties:
+        return jvm.java.sql.DriverManager.getConnection(url, settings)
+    loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    connection = loader.loadClass(properties["driver"]).newInstance().connect(url, settings)
+    if connection is None:
+        raise ValueError(f"{properties['driver']} does not accept this kind of URL")
+    return connection
+
+
+def ensure_table(spark: SparkSession, url: str, properties: dict[str, str], table: str = TABLE_NAME) -> None:
+    """Create the MySQL ``table`` with the declared column types when it does not exist;
+    an existing table is left as it is."""
+    run_statement(open_connection(spark._jvm, url, properties), mysql_create_table(table))
 
 
 def append_jdbc(df: DataFrame, url: str, properties: dict[str, str], table: str = TABLE_NAME, *,

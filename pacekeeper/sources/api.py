@@ -153,6 +153,16 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+#: Calls after which a task passes on what it has, so that it never holds a whole batch of documents.
+CALLS_PER_BATCH = 100
+
+
+def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, CALLS_PER_BATCH):
+            yield batch.slice(start, CALLS_PER_BATCH)
+
+
 def _tasks(requests: DataFrame, partitions: int | None) -> int:
     """How many tasks call the API.  A number given outright keeps adaptive execution
     from merging the small request rows into one task."""
@@ -174,7 +184,7 @@ def fetch_listing_round(requests: DataFrame, base_url: str, tokens: TokenProvide
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_tokens = _TaskTokens(tokens)
-        for batch in batches:
+        for batch in _few_at_a_time(batches):
             cols = {k: [] for k in ("account_id", "page", "per_page", "status", "fetched_at", "body", "attempts")}
             for acc, page, per_page in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 url = f"{base}{LISTING_PATH}?page={page}&per_page={per_page}&order_by={sort_key}"
@@ -202,7 +212,7 @@ def fetch_detail_round(requests: DataFrame, base_url: str, tokens: TokenProvider
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_tokens = _TaskTokens(tokens)
-        for batch in batches:
+        for batch in _few_at_a_time(batches):
             cols = {k: [] for k in ("account_id", "activity_id", "status", "fetched_at", "body", "attempts")}
             for acc, aid in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 url = f"{base}{DETAIL_PATH}{aid}"

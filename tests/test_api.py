@@ -239,3 +239,20 @@ def test_rerun_asks_only_for_unfinished_documents(spark):
             reqs, lambda r: fetch_detail_round(r, BASE, fresh_token, transport=detail_server(counts), policy=RetryPolicy(max_attempts=1)),
             landing, round_limit=1, sleep=lambda s: None).collect()
     assert {i: int(open(os.path.join(counts, str(i))).read()) for i in (1, 3, 4)} == {1: 1, 3: 1, 4: 2}
+
+
+def test_responses_leave_the_task_every_few_calls():
+    from pyarrow import RecordBatch
+
+    from pacekeeper.sources.api import CALLS_PER_BATCH, _few_at_a_time
+
+    taken = []
+
+    def requests():
+        for n in (250, 0, 3):
+            taken.append(n)
+            yield RecordBatch.from_pydict({"activity_id": list(range(n))})
+
+    parts = _few_at_a_time(requests())
+    assert next(parts).num_rows == CALLS_PER_BATCH == 100 and taken == [250]
+    assert [p.num_rows for p in parts] == [100, 50, 3]

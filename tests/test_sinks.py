@@ -15,7 +15,7 @@ from pacekeeper.operators.parsing import documents_to_activities
 from pacekeeper.plans.layout import partition_row_counts_at
 from pacekeeper.schema import mysql_create_table
 from pacekeeper.sinks.files import write_json_lines
-from pacekeeper.sinks.jdbc import run_statement
+from pacekeeper.sinks.jdbc import append_jdbc, connection_properties, open_connection, run_statement
 from pacekeeper.sinks.parquet import append_parquet_partitioned, read_partitioned
 from pacekeeper.sources.json_documents import documents_from_rows, scan_json_documents
 
@@ -64,3 +64,28 @@ def test_table_statement_runs_and_connection_closes():
     with pytest.raises(RuntimeError):
         run_statement(broken, sql)
     broken.close.assert_called_once()
+
+
+def test_named_driver_is_loaded_before_connecting():
+    jvm, properties = MagicMock(), connection_properties("reader", "made-up", "com.example.Driver")
+    load = jvm.java.lang.Thread.currentThread.return_value.getContextClassLoader.return_value.loadClass
+    connect = load.return_value.newInstance.return_value.connect
+    assert open_connection(jvm, "jdbc:mysql://db/x", properties) is connect.return_value
+    load.assert_called_once_with("com.example.Driver")
+    jvm.java.sql.DriverManager.getConnection.assert_not_called()
+    connect.return_value = None
+    with pytest.raises(ValueError):
+        open_connection(jvm, "jdbc:other://db/x", properties)
+    assert open_connection(jvm, "jdbc:mysql://db/x", {"user": "reader"}) is jvm.java.sql.DriverManager.getConnection.return_value
+
+
+def test_append_caps_connections_and_batches():
+    rows = MagicMock()
+    append_jdbc(rows, "jdbc:mysql://db/x", {"user": "reader"}, "activities", batch_size=50, num_partitions=3)
+    rows.repartition.assert_called_once_with(3)
+    writer = rows.repartition.return_value.write.mode
+    writer.assert_called_once_with("append")
+    first = writer.return_value.option
+    first.assert_called_once_with("batchsize", "50")
+    first.return_value.option.assert_called_once_with("numPartitions", "3")
+    first.return_value.option.return_value.jdbc.assert_called_once_with("jdbc:mysql://db/x", "activities", properties={"user": "reader"})
