@@ -40,7 +40,7 @@ def _land(df: DataFrame, landing_dir: str, round_no: int) -> DataFrame:
     return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
-def _read_landed(spark: SparkSession, landing_dir: str) -> DataFrame | None:
+def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame | None:
     """Everything landed so far, or None when nothing was landed yet."""
     try:
         return spark.read.option("recursiveFileLookup", "true").parquet(landing_dir)
@@ -99,7 +99,7 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
     ensure_json_settings(spark)
     cols = ["account_id", "page", "per_page", "status", "fetched_at", "body"]
     acc = accounts.select("account_id").distinct()
-    landed = _read_landed(spark, landing_dir)
+    landed = read_landed(spark, landing_dir)
     first = acc.select("account_id", F.lit(1).alias("page"), F.lit(per_page).cast("int").alias("per_page"))
     if landed is None:
         pending, round_no = first, 1
@@ -127,7 +127,7 @@ def walk_listing_pages(accounts: DataFrame, fetch_round: FetchRound, landing_dir
         more = (going_on.get.get("n") or 0) > 0
         round_no += 1
         rounds += 1
-    landed = _read_landed(spark, landing_dir)
+    landed = read_landed(spark, landing_dir)
     if landed is None:  # no account to walk
         return spark.createDataFrame([], "account_id string, page int, per_page int, status int, "
                                          "fetched_at timestamp, body string, body_kind string")
@@ -245,7 +245,7 @@ def fetch_details_in_rounds(requests: DataFrame, fetch_round: FetchRound, landin
     per request (the rounds are the retries).  A rerun asks only for what has no final
     response in ``landing_dir`` yet."""
     pending = requests.select("account_id", "activity_id").distinct()
-    earlier, landed = 0, _read_landed(requests.sparkSession, landing_dir)
+    earlier, landed = 0, read_landed(requests.sparkSession, landing_dir)
     if landed is not None:
         earlier = landed.agg(F.max("round")).first()[0] or 0
         final = landed.where(F.col("status").isNotNull() & ~_passing_failure()).select("account_id", "activity_id")
@@ -259,7 +259,7 @@ def fetch_details_in_rounds(requests: DataFrame, fetch_round: FetchRound, landin
             "account_id", "activity_id", "status", "fetched_at", "body")), landing_dir, round_no)
         pending = got.where(_passing_failure()).select(
             "account_id", "activity_id")
-    landed = _read_landed(requests.sparkSession, landing_dir)
+    landed = read_landed(requests.sparkSession, landing_dir)
     if landed is None:  # nothing was requested
         landed = requests.sparkSession.createDataFrame(
             [], "account_id string, activity_id bigint, status int, fetched_at timestamp, body string")

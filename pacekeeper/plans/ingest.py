@@ -15,7 +15,7 @@ from pacekeeper.operators.parsing import union_batches as union_onto_empty
 from pacekeeper.operators.validation import quarantine_rejects as rejects
 from pacekeeper.plans.bronze import newest_row_per_id
 from pacekeeper.schema import COLUMN_NAMES, PAYLOAD_COLUMNS
-from pacekeeper.session import ensure_json_settings
+from pacekeeper.session import ensure_json_settings, settle
 from pacekeeper.sinks.jdbc import append_jdbc, ensure_table
 from pacekeeper.sinks.parquet import append_parquet_partitioned
 from pacekeeper.sources import tables
@@ -48,23 +48,34 @@ def activity_batch(details: DataFrame, load_ts=None, on_error: str = "reject") -
     return documents_to_activities(docs.select(F.col("body").alias("value")), "value", load_ts)
 
 
+def append_batch(batch: DataFrame, parquet_path: str | None = None, jdbc_url: str | None = None,
+                 jdbc_properties: dict | None = None) -> None:
+    """Append the rows of one load to the date-partitioned Parquet copy and/or the JDBC table.
+
+    With both targets the parsed rows are written to the scratch folder first, so that no
+    document is parsed twice and both get the same rows."""
+    if parquet_path and jdbc_url:
+        batch = settle(batch, "batch")
+    if parquet_path:
+        append_parquet_partitioned(batch, parquet_path)
+    if jdbc_url:
+        ensure_table(batch.sparkSession, jdbc_url, jdbc_properties or {})
+        append_jdbc(batch, jdbc_url, jdbc_properties or {})
+
+
 def load_activities(spark: SparkSession, tables_dir: str, *, parquet_path: str | None = None,
                     jdbc_url: str | None = None, jdbc_properties: dict | None = None,
                     rejects_path: str | None = None, load_ts=None, on_error: str = "reject") -> None:
-    """The whole load: append one batch from the recorded detail responses to the
-    date-partitioned Parquet copy and/or the JDBC table, and append the refused
-    responses to ``rejects_path``.  One load time for the whole run; each sink
-    reads the batch plan once (appends are at-least-once per partition)."""
+    """The whole load from recorded responses: append one batch to the date-partitioned
+    Parquet copy and/or the JDBC table, and the refused responses to ``rejects_path``.
+    One load time for the whole run; appends are at-least-once per partition.
+    ``pacekeeper.plans.live.load_live_activities`` does the same from the live API."""
     ts = load_ts if load_ts is not None else datetime.now(timezone.utc)
     batch = activity_batch(tables.activity_details(spark, tables_dir), ts, on_error)
     if rejects_path:
         (rejects(tables.listing_pages(spark, tables_dir), tables.activity_details(spark, tables_dir))
          .write.mode("append").parquet(rejects_path))
-    if parquet_path:
-        append_parquet_partitioned(batch, parquet_path)
-    if jdbc_url:
-        ensure_table(spark, jdbc_url, jdbc_properties or {})
-        append_jdbc(batch, jdbc_url, jdbc_properties or {})
+    append_batch(batch, parquet_path, jdbc_url, jdbc_properties)
 
 
 def ingest_activities(spark: SparkSession, tables_dir: str, load_ts=None, on_error: str = "reject") -> DataFrame:
