@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,6 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacekeeper.llm.tables import settle
+
 SAMPLE_ROWS = 1000
 KINDS = ("assign", "access", "hex", "model")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -55,6 +60,12 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
+def overlap_finder(spans: list[Span]) -> Callable[[int, int], list[Span]]:
+    """A function from start and end to the ``spans`` (in order) that overlap them."""
+    starts, reach = [s[0] for s in spans], [*accumulate((s[1] for s in spans), max)]
+    return lambda start, end: [s for s in spans[bisect_right(reach, start):bisect_left(starts, end)] if s[1] > start]
+
+
 def written(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
@@ -85,10 +96,19 @@ def _traits(token: str) -> tuple[str, ...]:
             f"changes{min(changes, 6) // 2}", f"varied{min(len({*token}), 16) // 4}")
 
 
-def token_features(text: str, tokens: list[re.Match]) -> np.ndarray:
-    """Hashed features of each token: a row of bucket numbers per token."""
+@lru_cache(1 << 16)
+def _bucket(place: int, name: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{place}:{name}") % _BUCKETS
+
+
+def text_features(text: str) -> tuple[str, ...]:
+    """What every token of a text shares: how much it assigns, and its length."""
+    return f"assigns{min(3, text.count('=') + text.count(': '))}", f"long{min(4, len(text) // 2000)}"
+
+
+def token_features(file: tuple[str, ...], tokens: list[re.Match]) -> np.ndarray:
+    """Hashed features of each token, those of its text (``file``) included: a row of bucket numbers per token."""
     words = [m[0] for m in tokens]
-    file = (f"assigns{min(3, text.count('=') + text.count(': '))}", f"long{min(4, len(text) // 2000)}")
     rows = []
     for i, word in enumerate(words):
         before, after = words[max(0, i - 4):i], words[i + 1:i + 2]
@@ -98,7 +118,7 @@ def token_features(text: str, tokens: list[re.Match]) -> np.ndarray:
         names = ("always", *traits, "".join(traits[:3]), f"before{_kind(before[-1][-1]) if before else ''}",
                  f"after{_kind(after[0][0]) if after else ''}", f"keyword{keyword}", f"keyword{keyword}{traits[2]}",
                  f"sets{any(w in '=:' for w in before)}{traits[2]}", *file)
-        rows.append([xxhash.xxh3_64_intdigest(f"{k}:{n}") % _BUCKETS for k, n in enumerate(names)])
+        rows.append([_bucket(k, n) for k, n in enumerate(names)])
     return np.array(rows, np.int64)
 
 
@@ -126,7 +146,7 @@ class RandomField:
 
     def decode(self, features: np.ndarray) -> list[int]:
         """The likeliest tags (Viterbi)."""
-        scores = self.states[features].sum(axis=1)
+        scores = sum(self.states[column] for column in features.T)
         best, back = scores[0].copy(), []
         best[_INSIDE] = -np.inf
         for row in scores[1:]:
@@ -184,33 +204,51 @@ def train(sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 80, rate
     return RandomField(states, moves)
 
 
+def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Features and tags of every 40 tokens near suspicious ones, with a random order."""
+    for batch in batches:
+        for key, text in zip(batch["key"], batch["text"]):
+            near, file, rows = overlap_finder(pattern_spans(text)), text_features(text), []
+            for tokens in stretches(text):
+                for part in (tokens[at:at + 40] for at in range(0, len(tokens), 40)):
+                    start, end = part[0].start(), part[-1].end()
+                    order = xxhash.xxh3_64_intdigest(f"{key}:{start}") >> 1
+                    rows.append((order, token_features(file, part).ravel(), token_tags(part, near(start, end))))
+            yield pd.DataFrame(rows, columns=["key", "features", "tags"])
+
+
+def _first_keys(rows: DataFrame, n: int) -> DataFrame:
+    """The rows with the ``n`` smallest values of ``key``.  Only keys are sorted, and only the last one is fetched."""
+    last = rows.select("key").distinct().orderBy("key").limit(n).agg(F.max("key")).first()[0]
+    return rows.where(F.col("key") <= F.lit(last).cast("long"))
+
+
 def fit(documents: DataFrame, rows: int = SAMPLE_ROWS) -> RandomField:
-    """Fit on at most ``rows`` texts that may match a fixed pattern, of at most 20,000 characters each."""
-    sample = (documents.select("text").where(F.col("text").rlike(rf"[0-9]{_PART}{{7}}|(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]"))
-              .orderBy(F.xxhash64("text"), "text").limit(rows).select(F.substring("text", 1, 20_000).alias("text")))
-    sequences = []
-    for text in sample.toPandas()["text"]:
-        spans = pattern_spans(text)
-        for tokens in stretches(text):
-            for start in range(0, len(tokens), 40):
-                part = tokens[start:start + 40]
-                sequences.append((token_features(text, part), token_tags(part, spans)))
-    return train(sequences[:2 * rows])
+    """Fit on ``rows`` random texts that may match a fixed pattern, and on ``2 * rows`` random
+    sequences of at most 40 tokens from anywhere in them.
+
+    Tasks turn the texts into features, so that what is fetched has the same bound at every size."""
+    likely = documents.where(F.col("text").rlike(rf"[0-9]{_PART}{{7}}|(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]"))
+    texts = _first_keys(likely.select(F.xxhash64("text").alias("key"), "text"), rows).groupBy("key").agg(F.min("text").alias("text"))
+    examples = settle(texts.mapInPandas(_examples, "key long, features array<int>, tags array<int>"), "examples")
+    sample = _first_keys(examples, 2 * rows).orderBy("key").toPandas()
+    return train([(np.reshape(x, (len(y), -1)).astype(np.int64), np.asarray(y, np.int64)) for x, y in zip(sample["features"], sample["tags"])])
 
 
 def find_secrets(text: str, model: RandomField) -> list[Span]:
     """All pattern matches, and decoded secrets that touch none of them."""
-    base = pattern_spans(text)
+    base, file = pattern_spans(text), text_features(text)
+    near = overlap_finder(base)
     extra: list[Span] = []
     for tokens in stretches(text):
         run: list[re.Match] = []
-        for token, tag in [*zip(tokens, model.decode(token_features(text, tokens))), (None, _OUTSIDE)]:
+        for token, tag in [*zip(tokens, model.decode(token_features(file, tokens))), (None, _OUTSIDE)]:
             if run and tag != _INSIDE:
                 extra.append((run[0].start(), run[-1].end(), "model"))
                 run = []
             if tag != _OUTSIDE:
                 run.append(token)
-    return in_order(base + [e for e in extra if all(e[1] <= s or e[0] >= t for s, t, _ in base)])
+    return in_order(base + [e for e in extra if not near(e[0], e[1])])
 
 
 def scan(documents: DataFrame, model: RandomField) -> DataFrame:

@@ -307,3 +307,27 @@ def test_odd_rows_and_empty_tables(spark, odd_rows, empty):
 def test_pipeline_keeps_columns(spark, tiny):
     out = corpus_pipeline.run(spark, tiny)
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars"] and out.count() > 0
+
+
+def test_secrets_in_a_long_text_take_time_in_proportion():
+    from time import process_time
+
+    # made-up keys for the test
+    text = " ".join(f"client_key: Zx{i:07d}QwErT and password=abc{i:07d}" if i % 3 else "plain words" for i in range(3000))
+    model = secret_scan.train([])
+
+    def seconds(copies: int) -> float:
+        start = process_time()
+        assert len(secret_scan.find_secrets(text * copies, model)) == 2000 * copies
+        return process_time() - start
+
+    seconds(1)
+    assert seconds(8) < 4 * 4 * seconds(2)
+
+
+def test_overlapping_spans_are_all_found():
+    spans = [(0, 50, "assign"), (5, 10, "hex"), (20, 30, "hex"), (60, 70, "access")]
+    near = secret_scan.overlap_finder(spans)
+    for start in range(75):
+        for end in range(start + 1, 76):
+            assert near(start, end) == [s for s in spans if s[0] < end and s[1] > start]
