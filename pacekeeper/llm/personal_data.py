@@ -50,9 +50,36 @@ _PATTERN = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE}
 #: A cheap test that every text with a match passes.
 _SIGN = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
-_FIND = "array<struct<start:int,kind:int,end:int,lead:string,instance:string>>"
+_FIND = "struct<start:int,kind:int,end:int,lead:string,instance:string>"
+_POSSIBLE = "struct<start:int,end:int,lead:string,instance:string>"
 #: Characters before a find in which its two words are looked for.
 _BEFORE = 200
+#: Finds gathered before they are appended to those of a text.
+_BLOCK = 256
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _collect(items: Column, state: Column, step, kind: str) -> Column:
+    """Walk an array and collect what ``step(state, item)`` finds.
+
+    ``step`` returns the next state and an array of finds or null.  Appending copies an array,
+    so finds are gathered per block, and the time grows in proportion to the items."""
+    blocks = _with(items, lambda a: F.transform(F.sequence(F.lit(0), F.greatest(F.size(a) - 1, F.lit(0)), F.lit(_BLOCK)),
+                                                lambda i: F.slice(a, i + 1, F.lit(_BLOCK))))
+
+    def add(so_far: Column, item: Column) -> Column:
+        after, new = step(so_far["state"], item)
+        return F.struct(after.alias("state"), F.coalesce(F.concat(so_far["found"], new), so_far["found"]).alias("found"))
+
+    def add_block(so_far: Column, block: Column) -> Column:
+        walked = F.aggregate(block, F.struct(so_far["state"].alias("state"), F.array().cast(f"array<{kind}>").alias("found")), add)
+        return _with(walked, lambda w: F.struct(w["state"].alias("state"), F.concat(so_far["found"], F.array(w["found"])).alias("found")))
+
+    return F.aggregate(blocks, F.struct(state.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("found")), add_block, lambda s: F.flatten(s["found"]))
 
 
 def _located(text: Column, pattern: str, keep, make, kind: str) -> Column:
@@ -61,14 +88,32 @@ def _located(text: Column, pattern: str, keep, make, kind: str) -> Column:
     The text before has at most ``_BEFORE`` characters and may reach back over earlier matches."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
-    def add(state: Column, x: Column) -> Column:
+    def step(state: Column, x: Column) -> tuple[Column, Column]:
         start = state["at"] + F.length(x["piece"])
         before = F.substring(F.concat(state["before"], x["piece"]), -_BEFORE, _BEFORE)
-        found = F.when(x["match"].isNotNull() & keep(x["match"]), F.concat(state["found"], F.array(make(before, x["match"], start))))
-        return F.struct((start + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"), F.coalesce(found, state["found"]).alias("found"),
-                        F.substring(F.concat(state["before"], x["piece"], F.coalesce(x["match"], F.lit(""))), -_BEFORE, _BEFORE).alias("before"))
+        after = F.struct((start + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
+                         F.substring(F.concat(state["before"], x["piece"], F.coalesce(x["match"], F.lit(""))), -_BEFORE, _BEFORE).alias("before"))
+        return after, F.when(x["match"].isNotNull() & keep(x["match"]), F.array(make(before, x["match"], start)))
+
+    return _collect(pieces, F.struct(F.lit(0).alias("at"), F.lit("").alias("before")), step, kind)
+
+
+def _apart(possible: Column, base: Column) -> Column:
+    """The ``possible`` finds, which do not overlap each other, that overlap none of ``base``.
+
+    One walk over both in order of their starts: a possible find waits until the next start shows
+    that it is free."""
+    item = lambda x, p: F.struct(x["start"].alias("start"), x["end"].alias("end"), p.alias("find"))
+    items = F.array_sort(F.concat(F.transform(base, lambda x: item(x, F.lit(None).cast(_POSSIBLE))), F.transform(possible, lambda x: item(x, x)),
+                                  F.array(F.struct(F.lit(2**31 - 1).alias("start"), F.lit(2**31 - 1).alias("end"), F.lit(None).cast(_POSSIBLE).alias("find")))))
+
+    def step(state: Column, x: Column) -> tuple[Column, Column]:
+        waiting = F.when(x["find"].isNotNull() & (state["reach"] <= x["start"]), x["find"])
+        reach = F.when(x["find"].isNull(), F.greatest(state["reach"], x["end"])).otherwise(state["reach"])
+        free = state["waiting"].isNotNull() & (x["find"].isNotNull() | (x["start"] >= state["waiting"]["end"]))
+        return F.struct(reach.alias("reach"), waiting.alias("waiting")), F.when(free, F.array(state["waiting"]))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"), F.lit("").alias("before")), add, lambda s: s["found"])
+    return _collect(items, F.struct(F.lit(0).alias("reach"), F.lit(None).cast(_POSSIBLE).alias("waiting")), step, _POSSIBLE)
 
 
 def _lead(before: Column) -> Column:
@@ -82,7 +127,7 @@ def pattern_spans(text: Column) -> Column:
     for number, (kind, pattern) in enumerate(_PATTERN.items()):
         span = lambda before, match, start, n=number: F.struct(
             start.alias("start"), F.lit(n).alias("kind"), (start + F.length(match)).alias("end"), _lead(before).alias("lead"), F.md5(match).alias("instance"))
-        found.append(F.when(text.rlike(_SIGN[kind]), _located(text, pattern, _VALID[kind], span, _FIND)).otherwise(F.array().cast(_FIND)))
+        found.append(F.when(text.rlike(_SIGN[kind]), _located(text, pattern, _VALID[kind], span, _FIND)).otherwise(F.array().cast(f"array<{_FIND}>")))
     return F.array_sort(F.concat(*found))
 
 
@@ -91,8 +136,7 @@ def _possible(text: Column) -> Column:
     make = lambda before, match, start: F.struct(
         start.alias("start"), (start + F.length(match)).alias("end"),
         _lead(before).alias("lead"), F.md5(match).alias("instance"))
-    kind = "array<struct<start:int,end:int,lead:string,instance:string>>"
-    return F.when(text.rlike("[0-9]"), _located(text, _INSTANCE, lambda m: F.length(m) >= 5, make, kind)).otherwise(F.array().cast(kind))
+    return F.when(text.rlike("[0-9]"), _located(text, _INSTANCE, lambda m: F.length(m) >= 5, make, _POSSIBLE)).otherwise(F.array().cast(f"array<{_POSSIBLE}>"))
 
 
 def confident_leads(links: DataFrame, turns: int = TURNS) -> DataFrame:
@@ -121,8 +165,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     found = settle(documents.select("doc_id", text_key(text).alias("key"), pattern_spans(text).alias("finds"), _possible(text).alias("possible")), "spans")
     found = found.withColumn("base", F.transform("finds", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
-    covered = F.exists("base", lambda s: (s["start"] < F.col("p.end")) & (s["end"] > F.col("p.start")))
-    possible = found.select("key", "base", F.explode("possible").alias("p")).where(~covered).select("key", "p.*")
+    possible = found.select("key", F.inline(_apart(F.col("possible"), F.col("base"))))
     links = (found.select(F.inline("finds")).select("lead", "instance", F.lit(True).alias("seed"))
              .unionByName(possible.select("lead", "instance", F.lit(False).alias("seed"))))
     # written first, so that the join can be split where one text has very many copies

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -331,3 +332,27 @@ def test_overlapping_spans_are_all_found():
     for start in range(75):
         for end in range(start + 1, 76):
             assert near(start, end) == [s for s in spans if s[0] < end and s[1] > start]
+
+
+def test_possible_finds_apart_from_certain_ones(spark):
+    rng, rows = random.Random(1), []
+    for i in range(120):
+        possible, at = [], 0
+        for _ in range(rng.choice([0, 3, 12, 700])):
+            start = at + rng.randrange(1, 9)
+            at = start + rng.randrange(1, 9)
+            possible.append((start, at, "lead", "instance"))
+        starts = sorted(rng.randrange(max(at, 5)) for _ in range(rng.choice([0, 2, 90])))
+        rows.append((i, possible, [(s, s + rng.randrange(1, 30)) for s in starts]))
+    table = spark.createDataFrame(rows, f"i long, possible array<{personal_data._POSSIBLE}>, base array<struct<start:int,end:int>>")
+    apart = personal_data._apart(F.col("possible"), F.col("base"))
+    got = {r.i: [tuple(x) for x in r.apart] for r in table.select("i", apart.alias("apart")).collect()}
+    assert got == {i: [p for p in possible if not any(s < p[1] and e > p[0] for s, e in base)] for i, possible, base in rows}
+
+
+def test_long_text_of_personal_data(spark):
+    # made-up addresses for the test; more of them than are gathered at once
+    text = " ".join(f"write to a{i}b at x{i}@example.org please" for i in range(3000))
+    got = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    want = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"x\d+@example.org", text)]
+    assert got.n_email == 3000 and [s for s in got.spans.split(",") if s.startswith("email")] == want
