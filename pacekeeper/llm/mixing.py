@@ -65,18 +65,24 @@ def _rank(random: Column, preference: Column, share: Column) -> Column:
     return odds / (1 + odds)
 
 
+def _measured(documents: DataFrame, preference: Column | None, seed: int, *others: Column) -> DataFrame:
+    """``source, size, random, preference`` of each document, after ``others``."""
+    size = word_count(F.col("text"))
+    chosen = F.log2(size + 2.0) if preference is None else preference.cast("double")
+    return documents.select(*others, "source", size.alias("size"), _random(seed).alias("random"), chosen.alias("preference"))
+
+
 def draw(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES,
          preference: Column | None = None, seed: int = 17) -> tuple[DataFrame, DataFrame]:
     """Sized documents and, per source, how to take them.
 
     ``documents`` needs ``doc_id``, ``text`` and ``source``.  ``preference`` multiplies a
-    document's odds of an extra copy (positive; default: equal within a source).  Returns
+    document's odds of an extra copy (positive; by default the logarithm of its length, as long
+    texts teach more per word and are rarer).  Returns
     ``doc_id, source, size, random, preference`` per document and ``source, source_size,
     target, copies, share, cut, part`` per source: ranks below ``cut`` give one more copy
     than ``copies``, a rank equal to it the first ``part`` words."""
-    sized = settle(documents.select(
-        F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size"), _random(seed).alias("random"),
-        (F.lit(1.0) if preference is None else preference).cast("double").alias("preference")), "sizes")
+    sized = settle(_measured(documents, preference, seed, F.col("doc_id")), "sizes")
     sources = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows")),
                       weights, most_copies)
     size = F.greatest(F.col("source_size"), F.lit(1))
@@ -121,14 +127,13 @@ def mix(documents: DataFrame, **settings) -> DataFrame:
     return _taken(takes, sized).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mixed_texts(documents: DataFrame, seed: int = 17, **settings) -> DataFrame:
+def mixed_texts(documents: DataFrame, preference: Column | None = None, seed: int = 17, **settings) -> DataFrame:
     """The mix itself: one row per copy taken, with the columns of ``documents``.
 
     The last copy of the document at a source's cut holds its first words only.  A column
     ``n_chars`` follows the text.  Documents without words are not in the mix."""
-    _, takes = draw(documents, seed=seed, **settings)
-    rows = documents.select(F.struct("*").alias("_row"), "source", word_count(F.col("text")).alias("size"),
-                            _random(seed).alias("random"), F.lit(1.0).alias("preference"))
+    _, takes = draw(documents, preference=preference, seed=seed, **settings)
+    rows = _measured(documents, preference, seed, F.struct("*").alias("_row"))
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
     rest = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
     cut = F.array_join(F.slice(F.split("_row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), rest.cast("int")), "")

@@ -356,3 +356,14 @@ def test_long_text_of_personal_data(spark):
     got = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     want = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"x\d+@example.org", text)]
     assert got.n_email == 3000 and [s for s in got.spans.split(",") if s.startswith("email")] == want
+
+
+def test_longer_documents_are_preferred_and_texts_follow_the_mix(spark):
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(5 if i % 2 else 400)), "a") for i in range(2000)] + [(9000 + i, "few words here", "b") for i in range(9)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for settings in ({}, {"preference": F.when(F.col("doc_id") % 4 < 2, 50.0).otherwise(1.0)}):
+        taken = {r.doc_id: r.taken for r in mixing.mix(documents, weights=(1, 1), most_copies=2, **settings).where("taken > 0").collect()}
+        texts = mixing.mixed_texts(documents, weights=(1, 1), most_copies=2, **settings).groupBy("doc_id").agg(F.sum(mixing.word_count(F.col("text"))).alias("n"))
+        assert {r.doc_id: r.n for r in texts.collect()} == taken
+    sized, takes = mixing.draw(documents, weights=(1,), most_copies=1)
+    assert sized.where("source = 'a'").agg(F.corr("size", "preference")).first()[0] > 0.99 and takes.count() == 2
