@@ -36,7 +36,8 @@ def targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: i
     Sources in code point order, null last, weigh ``weights`` in turn and share the total
     of all sizes.  No target exceeds ``most_copies`` times its source's size; the excess is
     shared again by weight.  That ends at one level of words per weight unit, at which the
-    sources below it are full: the first source, by how soon it is full, that is not."""
+    sources below it are full: the level at the first source, by how soon it is full, that is
+    not.  Later ones give lower levels, as they count that source as full."""
     everywhere = Window.orderBy(F.col("_full"), F.col("source").asc_nulls_last())
     before = everywhere.rowsBetween(Window.unboundedPreceding, -1)
     onwards = everywhere.rowsBetween(0, Window.unboundedFollowing)
@@ -47,9 +48,7 @@ def targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: i
             .withColumn("_level", (F.sum("source_size").over(Window.partitionBy())
                                    - F.coalesce(F.sum(limit).over(before), F.lit(0.0)))
                         / F.sum("_weight").over(onwards))
-            .withColumn("_level", F.min_by(F.when(F.col("_full") >= F.col("_level"), F.col("_level")),
-                                           F.when(F.col("_full") >= F.col("_level"), F.col("_full")))
-                        .over(Window.partitionBy()))
+            .withColumn("_level", F.max(F.when(F.col("_full") >= F.col("_level"), F.col("_level"))).over(Window.partitionBy()))
             .withColumn("target", F.least(limit, F.coalesce("_level", F.lit(0.0)) * F.col("_weight")))
             .drop("_weight", "_full", "_level"))
 

@@ -77,6 +77,22 @@ def test_mix_reaches_its_targets(spark):
     assert sum(len(r.text.split()) for r in texts.collect()) == out["taken"].sum()
 
 
+@pytest.mark.parametrize("sizes", [[750] * 12, [900, 750, 750, 0, 3, 750, 750, 750], [10, 10, 10, 1000], [5], [0, 0], [1, 400, 30, 30, 9000, 30, 30, 2]])
+def test_targets_use_up_all_words(spark, sizes):
+    weights, full, total = [(5, 2, 1)[i % 3] for i in range(len(sizes))], set(), sum(sizes)
+    while True:  # share, fill up those that have too much, share again
+        rest = [i for i in range(len(sizes)) if i not in full]
+        left = total - sum(3 * sizes[i] for i in full)
+        want = [3 * n if i in full else left * weights[i] / sum(weights[j] for j in rest) for i, n in enumerate(sizes)]
+        over = {i for i in rest if want[i] > 3 * sizes[i]}
+        if not over:
+            break
+        full |= over
+    rows = spark.createDataFrame([(f"site{i:02}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+    assert [r.target for r in mixing.targets(rows).orderBy("source").collect()] == pytest.approx(want)
+    assert sum(want) == pytest.approx(total)
+
+
 def test_similarity_join_matches_brute_force(spark):
     rows = []
     for group in range(6):
