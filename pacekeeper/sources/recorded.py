@@ -19,8 +19,9 @@ class RecordedListing:
     response per page (ties: larger status, then larger body).
 
     The selection is computed once and written to the shared scratch folder,
-    partitioned by page, so each round's join reads only the page folders its
-    requests ask for (dynamic partition pruning) instead of the whole history."""
+    partitioned by page.  Each round first looks up which pages its requests ask
+    for, so its join reads and shuffles only their folders, however many accounts
+    there are, instead of the whole history."""
 
     def __init__(self, listing_pages: DataFrame):
         spark = listing_pages.sparkSession
@@ -29,8 +30,9 @@ class RecordedListing:
         self.responses = spark.read.parquet(path)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        r = self.responses.select("account_id", "page", F.col("per_page").alias("recorded_per_page"),
-                                  "status", "fetched_at", "body")
+        pages = [row.page for row in requests.select(F.col("page").cast("int").alias("page")).distinct().collect()]
+        r = self.responses.where(F.col("page").isin(pages)).select(
+            "account_id", "page", F.col("per_page").alias("recorded_per_page"), "status", "fetched_at", "body")
         return (requests.select("account_id", F.col("page").cast("int").alias("page"), "per_page")
                 .join(r, ["account_id", "page"], "left")
                 .select("account_id", "page",

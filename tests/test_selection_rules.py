@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pacekeeper.operators import details as D
 from pacekeeper.operators import listing as L
@@ -71,3 +72,17 @@ def test_last_of_a_repeated_key_counts(spark, tmp_path):
      .selectExpr("*", "timestamp'2025-12-01 00:00:00' fetched_at").write.parquet(f"{tmp_path}/activity_details.parquet"))
     got = {r.activity_id: (r.doc_id, r.athlete_id, r.message) for r in extract_json_fields(spark, str(tmp_path)).collect()}
     assert got == {0: (None, None, "b"), 1: (9, None, None)}
+
+
+def test_a_round_reads_only_the_pages_it_asks_for(spark, capsys):
+    # made up for the test: so many accounts that their requests are not sent to all tasks
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        recorded = RecordedListing(spark.createDataFrame([("a", page, 10, 200, T0, "[]") for page in range(1, 9)], LISTING))
+        got = recorded(spark.createDataFrame([("a", 3, 10), ("b", 3, 10)], "account_id string, page int, per_page int"))
+        got.explain()
+        assert re.search(r"PartitionFilters: \[[^]]*\(page#\d+ = 3\)", capsys.readouterr().out)
+        assert sorted((r.account_id, r.status) for r in got.collect()) == [("a", 200), ("b", None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
